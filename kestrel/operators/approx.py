@@ -37,14 +37,12 @@ def approx_similar_items(ratings: DataFrame, films: DataFrame, item_id: int = AN
     no passing neighbour is lost.
     """
     anchor_rows = ratings.filter(F.col("item_id") == F.lit(item_id))
-    # Keyed by the anchor id: one row, looked up with an equi-join.
-    most = (anchor_rows.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("a"))
-            .groupBy(F.col("item_id").alias("anchor")).agg(F.max("a").alias("m")))
+    # One number: the most rows a single user has on the anchor.
+    most = (anchor_rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("a"))
+            .agg(F.max("a").alias("m")).first()["m"]) or 0
     others = ratings.filter(F.col("item_id") != F.lit(item_id))
     reachable = (others.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
-                 .withColumn("anchor", F.lit(item_id).cast("bigint"))
-                 .join(F.broadcast(most), "anchor", "inner")
-                 .filter(F.col("rows") * F.col("m") > F.lit(min_strength))
+                 .filter(F.col("rows") * F.lit(most) > F.lit(min_strength))
                  .select("item_id"))
     candidates = others.join(reachable, "item_id", "left_semi")
     anchor = anchor_rows.select(F.col("user_id").alias("anchor_user"), F.col("rating").alias("x"))

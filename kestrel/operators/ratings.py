@@ -93,28 +93,36 @@ def _rank_order(score: str = "score", strength: str = "strength", neighbour: str
     return [F.col(score).desc(), F.col(strength).desc(), F.col(neighbour).asc()]
 
 
-def anchored_similarity(ratings: DataFrame, item_id: int) -> DataFrame:
-    """``item_id, score, strength`` of every film co-rated with one anchor film.
+def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
+    """``anchor, item_id, score, strength`` of every film co-rated with one anchor film.
 
     Scores only the pairs that contain the anchor: the anchor's rows are
     filtered at the scan and joined to the other rows of the same users, so
     the work is the anchor's raters' rows, not all pairs.  Scores equal
     :func:`item_similarity`'s: the cosine is symmetric and, with the norms
-    multiplied in either order, bit for bit the same.
+    multiplied in either order, bit for bit the same.  ``anchor`` carries
+    the anchor id as data, for lookups keyed by it.
     """
     anchor = ratings.filter(F.col("item_id") == F.lit(item_id)).select(
-        F.col("user_id").alias("anchor_user"), F.col("rating").alias("x"))
+        F.col("user_id").alias("anchor_user"), F.col("item_id").alias("anchor"), F.col("rating").alias("x"))
     others = ratings.filter(F.col("item_id") != F.lit(item_id))
     joined = anchor.join(others, anchor.anchor_user == others.user_id, "inner")
-    sums = joined.groupBy("item_id").agg(*_similarity_sums(F.col("x"), F.col("rating")))
-    return sums.select("item_id", cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                       "strength")
+    sums = joined.groupBy("anchor", "item_id").agg(*_similarity_sums(F.col("x"), F.col("rating")))
+    return sums.select("anchor", "item_id",
+                       cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "strength")
+
+
+def anchored_similarity(ratings: DataFrame, item_id: int) -> DataFrame:
+    """``item_id, score, strength`` of every film co-rated with one anchor film."""
+    return anchored_neighbours(ratings, item_id).select("item_id", "score", "strength")
 
 
 def neighbours_from_table(sims: DataFrame, item_id: int) -> DataFrame:
-    """``item_id, score, strength`` of the anchor's pairs in a saved similarity table."""
-    a = sims.filter(F.col("item_a") == F.lit(item_id)).select(F.col("item_b").alias("item_id"), "score", "strength")
-    b = sims.filter(F.col("item_b") == F.lit(item_id)).select(F.col("item_a").alias("item_id"), "score", "strength")
+    """``anchor, item_id, score, strength`` of the anchor's pairs in a saved similarity table."""
+    a = sims.filter(F.col("item_a") == F.lit(item_id)).select(
+        F.col("item_a").alias("anchor"), F.col("item_b").alias("item_id"), "score", "strength")
+    b = sims.filter(F.col("item_b") == F.lit(item_id)).select(
+        F.col("item_b").alias("anchor"), F.col("item_a").alias("item_id"), "score", "strength")
     return a.unionByName(b)
 
 
@@ -133,8 +141,8 @@ def similar_items(ratings: DataFrame, films: DataFrame, item_id: int = ANCHOR_IT
     looked up; otherwise only the anchor's pairs are scored.
     """
     neighbours = (neighbours_from_table(sims, item_id) if sims is not None
-                  else anchored_similarity(ratings, item_id))
-    top = _passing(neighbours, min_score, min_strength).orderBy(*_rank_order()).limit(k)
+                  else anchored_neighbours(ratings, item_id))
+    top = _passing(neighbours, min_score, min_strength).orderBy(*_rank_order()).limit(k).drop("anchor")
     return (top.join(_titles_for(top, films), "item_id", "left")
             .select("item_id", "title", "score", "strength")
             .orderBy(*_rank_order()))
@@ -176,8 +184,9 @@ def similar_items_by_genre(ratings: DataFrame, films: DataFrame, film_genres: Da
     before the ranking and the limit.
     """
     neighbours = (neighbours_from_table(sims, item_id) if sims is not None
-                  else anchored_similarity(ratings, item_id))
+                  else anchored_neighbours(ratings, item_id))
     candidates = _passing(neighbours, min_score, min_strength)
+    # At most one row (the catalogue has one row per film): broadcast, keyed by the anchor id.
     anchor_genres = (film_genres.filter(F.col("item_id") == F.lit(item_id))
                      .select(F.col("item_id").alias("anchor"), F.col("genre_ids").alias("anchor_ids")))
     cand_genres = film_genres.join(candidates.select("item_id"), "item_id", "left_semi")
@@ -185,8 +194,7 @@ def similar_items_by_genre(ratings: DataFrame, films: DataFrame, film_genres: Da
     a_ids = F.coalesce(F.col("anchor_ids"), empty)
     c_ids = F.coalesce(F.col("genre_ids"), empty)
     kept = (candidates.join(cand_genres, "item_id", "left")
-            .withColumn("anchor", F.lit(item_id).cast("bigint"))
-            .join(anchor_genres, "anchor", "left")
+            .join(F.broadcast(anchor_genres), "anchor", "left")
             .filter(F.size(F.array_intersect(c_ids, a_ids)) >= F.floor(F.size(a_ids) / 2))
             .select("item_id", "score", "strength"))
     top = kept.orderBy(*_rank_order()).limit(k)
