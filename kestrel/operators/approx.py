@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import cosine_score
-from kestrel.operators.ratings import (ANCHOR_ITEM, MIN_SCORE, MIN_STRENGTH, TOP_K, _passing, _rank_order,
-                                       _similarity_sums, _titles_for)
+from kestrel.operators.ratings import (ANCHOR_ITEM, MIN_SCORE, MIN_STRENGTH, TOP_K, _factored_sums, _passing,
+                                       _rank_order, _scored, _side, _titles_for, user_item_sums)
 
 # Relative standard deviation of the per-film distinct-rater sketch.
 RATERS_RSD = 0.01
@@ -36,20 +35,18 @@ def approx_similar_items(ratings: DataFrame, films: DataFrame, item_id: int = AN
     exactly, so every returned row carries its exact score and strength and
     no passing neighbour is lost.
     """
-    anchor_rows = ratings.filter(F.col("item_id") == F.lit(item_id))
+    sums = user_item_sums(ratings)
+    anchor_sums = sums.filter(F.col("item_id") == F.lit(item_id))
     # One number: the most rows a single user has on the anchor.
-    most = (anchor_rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("a"))
-            .agg(F.max("a").alias("m")).first()["m"]) or 0
-    others = ratings.filter(F.col("item_id") != F.lit(item_id))
-    reachable = (others.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
+    most = anchor_sums.agg(F.max("c").alias("m")).first()["m"] or 0
+    others = sums.filter(F.col("item_id") != F.lit(item_id))
+    reachable = (others.groupBy("item_id").agg(F.sum("c").alias("rows"))
                  .filter(F.col("rows") * F.lit(most) > F.lit(min_strength))
                  .select("item_id"))
     candidates = others.join(reachable, "item_id", "left_semi")
-    anchor = anchor_rows.select(F.col("user_id").alias("anchor_user"), F.col("rating").alias("x"))
-    joined = anchor.join(candidates, anchor.anchor_user == candidates.user_id, "inner")
-    sums = joined.groupBy("item_id").agg(*_similarity_sums(F.col("x"), F.col("rating")))
-    scored = sums.select("item_id", cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                         "strength")
+    joined = _side(anchor_sums, "a", user="anchor_user").join(
+        _side(candidates, "b"), F.col("anchor_user") == F.col("user_id"), "inner")
+    scored = _scored(joined.groupBy(F.col("item_b").alias("item_id")).agg(*_factored_sums()), "item_id")
     top = _passing(scored, min_score, min_strength).orderBy(*_rank_order()).limit(k)
     return (top.join(_titles_for(top, films), "item_id", "left")
             .select("item_id", "title", "score", "strength")

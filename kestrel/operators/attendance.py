@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import hm, hm_numerator, strip_space, whole_minutes
 
-# Reference parameters: the report day, the short-day limit in minutes, the
+# Default parameters: the report day, the short-day limit in minutes, the
 # day count of the monthly means, and the part-time cohort and its period.
 REPORT_DAY = dt.date(2026, 12, 2)
 SHORT_DAY_MINUTES = 480

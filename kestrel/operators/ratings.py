@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import cosine_score
 
-# Reference parameters of the similar-items search: anchor film, the two
+# Default parameters of the similar-items search: anchor film, the two
 # thresholds (both strict) and the number of neighbours returned.
 ANCHOR_ITEM = 50
 MIN_SCORE = 0.97
@@ -62,31 +62,67 @@ def co_rating_pairs(ratings: DataFrame) -> DataFrame:
     """``user_id, item_a, item_b, rating_a, rating_b`` for item_a < item_b.
 
     One row per pair of one user's rows on two different films.  This is an
-    equi-join on ``user_id`` with the inequality in the join condition; a
-    user with many ratings is split across tasks by adaptive skew handling.
+    equi-join on ``user_id`` with the inequality in the join condition.  The
+    join is a shuffled sort-merge join, never a broadcast: both sides are
+    the same table, and a shuffle on ``user_id`` spreads the pair generation
+    over every task (the exchange is computed once and reused for the second
+    side); a user with many ratings is split across tasks by adaptive skew
+    handling.
     """
     a = ratings.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"))
     b = ratings.select(F.col("user_id").alias("user_b"), F.col("item_id").alias("item_b"),
                        F.col("rating").alias("rating_b"))
-    return (a.join(b, (a.user_id == b.user_b) & (a.item_a < b.item_b), "inner")
+    return (a.join(b.hint("merge"), (a.user_id == b.user_b) & (a.item_a < b.item_b), "inner")
             .select("user_id", "item_a", "item_b", "rating_a", "rating_b"))
 
 
-def _similarity_sums(x: Column, y: Column) -> list[Column]:
-    return [F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
-            F.count(F.lit(1)).alias("strength")]
+def user_item_sums(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, c, s, q``: row count, rating sum and sum of squares per user and film.
+
+    The pair sums of two films over one user's rows factor into these
+    per-film sums: over the ``c_a * c_b`` row pairs, the sum of
+    ``r_a * r_b`` is ``s_a * s_b``, the sum of ``r_a ** 2`` is
+    ``q_a * c_b`` and the sum of ``r_b ** 2`` is ``c_a * q_b``.  Collapsing
+    repeated rows first bounds one user's pair work by the number of
+    distinct films they rated, however many times a row is repeated.
+    """
+    return ratings.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"),
+        F.sum(F.col("rating") * F.col("rating")).alias("q"))
+
+
+def _factored_sums() -> list[Column]:
+    return [F.sum(F.col("s_a") * F.col("s_b")).alias("sxy"), F.sum(F.col("q_a") * F.col("c_b")).alias("sxx"),
+            F.sum(F.col("c_a") * F.col("q_b")).alias("syy"), F.sum(F.col("c_a") * F.col("c_b")).alias("strength")]
+
+
+def _side(sums: DataFrame, suffix: str, user: str = "user_id") -> DataFrame:
+    return sums.select(F.col("user_id").alias(user), F.col("item_id").alias(f"item_{suffix}"),
+                       *[F.col(c).alias(f"{c}_{suffix}") for c in ("c", "s", "q")])
+
+
+def _scored(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.select(*keys, cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
+                       F.col("strength").cast("long").alias("strength"))
 
 
 def item_similarity(ratings: DataFrame) -> DataFrame:
     """``item_a, item_b, score, strength`` for every co-rated pair of films.
 
-    The pair sums are partial aggregates computed in the same stage as the
-    self-join, so only one row per pair and task is shuffled.
+    Ratings are first reduced to one row per user and film
+    (:func:`user_item_sums`), then self-joined on ``user_id`` with a
+    shuffled sort-merge join (the shuffle is computed once and reused for
+    both sides, and adaptive execution splits a user holding a large share
+    of the rows over several tasks).  The pair sums are partial aggregates
+    in the same stage as the join, so only one row per pair and task is
+    shuffled; the result has at most one row per pair of catalogue films.
     """
-    pairs = co_rating_pairs(ratings)
-    sums = pairs.groupBy("item_a", "item_b").agg(*_similarity_sums(F.col("rating_a"), F.col("rating_b")))
-    return sums.select("item_a", "item_b", cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                       "strength")
+    sums = user_item_sums(ratings)
+    a = _side(sums, "a")
+    b = _side(sums, "b", user="user_b")
+    pairs = a.join(b.hint("merge"), (F.col("user_id") == F.col("user_b")) & (F.col("item_a") < F.col("item_b")),
+                   "inner")
+    return _scored(pairs.groupBy("item_a", "item_b").agg(*_factored_sums()), "item_a", "item_b")
 
 
 def _rank_order(score: str = "score", strength: str = "strength", neighbour: str = "item_id") -> list[Column]:
@@ -99,17 +135,16 @@ def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
     Scores only the pairs that contain the anchor: the anchor's rows are
     filtered at the scan and joined to the other rows of the same users, so
     the work is the anchor's raters' rows, not all pairs.  Scores equal
-    :func:`item_similarity`'s: the cosine is symmetric and, with the norms
-    multiplied in either order, bit for bit the same.  ``anchor`` carries
-    the anchor id as data, for lookups keyed by it.
+    :func:`item_similarity`'s: both use the same per-user sums and the
+    cosine is symmetric.  ``anchor`` carries the anchor id as data, for
+    lookups keyed by it.
     """
-    anchor = ratings.filter(F.col("item_id") == F.lit(item_id)).select(
-        F.col("user_id").alias("anchor_user"), F.col("item_id").alias("anchor"), F.col("rating").alias("x"))
-    others = ratings.filter(F.col("item_id") != F.lit(item_id))
-    joined = anchor.join(others, anchor.anchor_user == others.user_id, "inner")
-    sums = joined.groupBy("anchor", "item_id").agg(*_similarity_sums(F.col("x"), F.col("rating")))
-    return sums.select("anchor", "item_id",
-                       cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "strength")
+    sums = user_item_sums(ratings)
+    anchor = _side(sums.filter(F.col("item_id") == F.lit(item_id)), "a", user="anchor_user")
+    others = _side(sums.filter(F.col("item_id") != F.lit(item_id)), "b")
+    joined = anchor.join(others, F.col("anchor_user") == F.col("user_id"), "inner")
+    totals = joined.groupBy(F.col("item_a").alias("anchor"), F.col("item_b").alias("item_id")).agg(*_factored_sums())
+    return _scored(totals, "anchor", "item_id")
 
 
 def anchored_similarity(ratings: DataFrame, item_id: int) -> DataFrame:

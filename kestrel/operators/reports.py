@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import like_regex
 
-# Reference parameters of the staff and people reports.
+# Default parameters of the staff and people reports.
 DESIGNATION = "CLERK"
 DEPT = "IT"
 MACHINE = "Desktop"

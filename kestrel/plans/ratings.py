@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel import sources as src
 from kestrel.operators import approx, ratings as ops
 from kestrel.plans import tables
-from kestrel.session import materialize, new_scratch_dir
+from kestrel.session import keep_table, new_scratch_dir
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated films per user, from the all-pairs similarity table."""
     ratings = tables.ratings(spark, data_dir)
-    sims = materialize(ops.item_similarity(ratings))
+    sims = _kept_similarities(spark, ratings)
     return ops.user_recommendations(ratings, tables.films(spark, data_dir), sims)
 
 
@@ -101,8 +101,12 @@ def write_similarities(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _kept_similarities(spark: SparkSession, ratings: DataFrame) -> DataFrame:
-    """The all-pairs table, computed once and kept in the checkpoint folder for reuse."""
-    return materialize(ops.item_similarity(ratings))
+    """The all-pairs table, computed once and kept in the checkpoint folder for reuse.
+
+    Kept as Parquet sorted by pair inside each file, so a lookup of one
+    film's pairs reads few row groups.
+    """
+    return keep_table(ops.item_similarity(ratings), "similarities", ["item_a", "item_b"])
 
 
 def similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

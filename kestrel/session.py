@@ -73,3 +73,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_table(df: DataFrame, label: str, sort_within: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under :func:`scratch_root` and read it back.
+
+    Like :func:`materialize` this cuts the lineage, but the kept copy is a
+    columnar table: later lookups read only the columns they use and skip
+    row groups by their min/max statistics, which ``sort_within`` (a sort
+    inside each task, no extra shuffle) makes selective for those columns.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, label)
+    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
