@@ -147,10 +147,17 @@ class _AttendanceBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = validate_badge_swipes(batch)
-        loaded.quarantine.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        (loaded.rows.select("emp_id", "ts_ms", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{self.store}/batch={batch_id}"))
+        # Two writes read the batch: keep it for their duration instead of
+        # reading and validating the new files twice.  A lost cached block is
+        # recomputed from the same files.
+        batch.persist()
+        try:
+            loaded = validate_badge_swipes(batch)
+            loaded.quarantine.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+            (loaded.rows.select("emp_id", "ts_ms", "day")
+             .write.mode("overwrite").partitionBy("day").parquet(f"{self.store}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
         stored = spark.read.schema(STORE_SCHEMA).option("basePath", self.store).parquet(self.store)
         touched = stored.filter(F.col("batch") == F.lit(batch_id)).select("emp_id", "day").distinct()
         affected = stored.filter(F.col("batch") <= F.lit(batch_id)).join(touched, ["emp_id", "day"], "left_semi")
