@@ -6,18 +6,22 @@ possibly on several lines) from :func:`kestrel.sources.parse_adjacency`, and
 :func:`kestrel.sources.parse_hero_names`.
 
 The iterative searches keep the graph as an edge table and advance one
-hop per round with a join; each round's state is checkpointed to the shared
-checkpoint folder, so plans stay short and a lost executor re-reads the
-last round instead of replaying all of them.  The number of rounds is the
-search depth, never the number of nodes.
+hop per round with a join; each round's result is written once as Parquet
+to the shared checkpoint folder, and the size that decides whether to go
+on is observed during that same write.  Plans stay short, a lost executor
+re-reads the last round instead of replaying all of them, and a round
+costs one job.  The number of rounds is the search depth, never the
+number of nodes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import materialize
+from kestrel.session import keep_table, keep_table_counted
 
 TOP_NODES = 10
 START_NODE = 1
@@ -67,25 +71,26 @@ def hero_separation(adjacency: DataFrame, start: int = START_NODE) -> DataFrame:
     Breadth-first search by rounds: the frontier (nodes first reached in the
     last round) is joined to the edge table, nodes already reached are
     removed with an anti-join, and the rest become the next frontier.  Links
-    follow the listed direction.  Unreachable nodes have no row.
+    follow the listed direction.  Unreachable nodes have no row.  The
+    result is the union of the rounds' written frontiers.
     """
-    links = materialize(edges(adjacency))
+    links = keep_table(edges(adjacency), "graph-links", ["src"])
     spark = adjacency.sparkSession
-    reached = materialize(spark.range(1).select(F.lit(start).cast("bigint").alias("node_id"),
-                                                F.lit(0).cast("bigint").alias("hops")))
-    frontier = reached.select("node_id")
+    rounds = [spark.range(1).select(F.lit(start).cast("bigint").alias("node_id"),
+                                    F.lit(0).cast("bigint").alias("hops"))]
+    frontier = rounds[0]
     hops = 0
     while True:
         hops += 1
-        nxt = (frontier.join(links, frontier.node_id == links.src, "inner")
-               .select(F.col("dst").alias("node_id")).distinct()
-               .join(reached.select("node_id"), "node_id", "left_anti"))
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            break
-        reached = materialize(reached.unionByName(nxt.select("node_id", F.lit(hops).cast("bigint").alias("hops"))))
-        frontier = nxt
-    return reached
+        reached = reduce(DataFrame.unionByName, rounds).select("node_id")
+        step = (frontier.join(links, frontier.node_id == links.src, "inner")
+                .select(F.col("dst").alias("node_id")).distinct()
+                .join(reached, "node_id", "left_anti")
+                .select("node_id", F.lit(hops).cast("bigint").alias("hops")))
+        frontier, found = keep_table_counted(step, "graph-frontier")
+        if found == 0:
+            return reduce(DataFrame.unionByName, rounds)
+        rounds.append(frontier)
 
 
 def hero_components(adjacency: DataFrame) -> DataFrame:
@@ -97,12 +102,12 @@ def hero_components(adjacency: DataFrame) -> DataFrame:
     largest distance within a group.  Repeats and self-links change nothing.
     """
     directed = edges(adjacency).filter(F.col("src") != F.col("dst"))
-    links = materialize(directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                        .distinct())
+    links = keep_table(directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                       .distinct(), "graph-links", ["src"])
     nodes = (adjacency.select("node_id")
              .unionByName(adjacency.select(F.explode("neighbors").alias("node_id")))
              .distinct())
-    labels = materialize(nodes.select("node_id", F.col("node_id").alias("component")))
+    labels = keep_table(nodes.select("node_id", F.col("node_id").alias("component")), "graph-labels")
     while True:
         offered = (links.join(labels, links.src == labels.node_id, "inner")
                    .select(F.col("dst").alias("node_id"), F.col("component").alias("offer")))
@@ -110,7 +115,7 @@ def hero_components(adjacency: DataFrame) -> DataFrame:
         updated = (labels.join(best, "node_id", "left")
                    .select("node_id", F.least("component", F.coalesce("offer", "component")).alias("component"),
                            (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("changed")))
-        updated = materialize(updated)
-        if updated.filter("changed").isEmpty():
-            return labels
+        updated, changed = keep_table_counted(updated, "graph-labels", flag="changed")
         labels = updated.select("node_id", "component")
+        if changed == 0:
+            return labels

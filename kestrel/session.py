@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -83,8 +84,21 @@ def keep_table(df: DataFrame, label: str, sort_within: list[str] | None = None)
     row groups by their min/max statistics, which ``sort_within`` (a sort
     inside each task, no extra shuffle) makes selective for those columns.
     """
+    return keep_table_counted(df, label, sort_within)[0]
+
+
+def keep_table_counted(df: DataFrame, label: str, sort_within: list[str] | None = None,
+                       flag: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`keep_table`, also returning how many rows were written.
+
+    The count is observed during the write itself (no second job).  With
+    ``flag`` (a boolean column) it counts only the rows where it is true.
+    """
     spark = df.sparkSession
     path = new_scratch_dir(spark, label)
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    counted = F.count(F.lit(1)) if flag is None else F.count_if(F.col(flag))
+    observation = Observation(label)
+    out = df.observe(observation, counted.alias("rows"))
+    out = out.sortWithinPartitions(*sort_within) if sort_within else out
     out.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"] or 0)
