@@ -188,6 +188,20 @@ def monthly_attendance_summary(swipes: DataFrame) -> DataFrame:
                     "longest_break_minutes"))
 
 
+def weekly_inside_time(swipes: DataFrame) -> DataFrame:
+    """One row per employee and week (weeks start on Monday).
+
+    ``emp_id, week_start, days_present, swipes, span_minutes,
+    inside_minutes``: sums of the daily table over the days of the week
+    the employee was present.  Each daily row is already whole minutes, so
+    the weekly sums add exactly.
+    """
+    daily = attendance_daily(swipes).withColumn("week_start", F.to_date(F.date_trunc("week", F.col("day"))))
+    return daily.groupBy("emp_id", "week_start").agg(
+        F.count(F.lit(1)).alias("days_present"), F.sum("swipes").alias("swipes"),
+        F.sum("span_minutes").alias("span_minutes"), F.sum("inside_minutes").alias("inside_minutes"))
+
+
 def odd_swipe_days(swipes: DataFrame) -> DataFrame:
     """``emp_id, day, swipes`` for days with an odd swipe count (a missed swipe)."""
     return (attendance_daily(swipes).filter(F.col("swipes") % 2 == 1)

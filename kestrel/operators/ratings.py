@@ -269,6 +269,32 @@ def item_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
             .select("item_id", "title", "n_ratings", "n_users", "mean_rating"))
 
 
+def user_rating_stats(ratings: DataFrame) -> DataFrame:
+    """``user_id, n_ratings, n_items, mean_rating`` per user.
+
+    ``n_items`` counts distinct films, so it is below ``n_ratings`` for a
+    user with repeated rows.  The distinct count shuffles one row per
+    (user, film) after a map-side reduction.
+    """
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("item_id").alias("n_items"),
+        F.avg("rating").alias("mean_rating"))
+
+
+def rating_trend(ratings: DataFrame) -> DataFrame:
+    """``month, n_ratings, n_users, mean_rating`` per UTC calendar month, oldest first.
+
+    The month comes from ``ts_seconds`` by whole-day arithmetic, so it does
+    not depend on the session time zone; rows without a time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts_seconds") / F.lit(86400)).cast("int"))
+    dated = ratings.filter(F.col("ts_seconds").isNotNull()).withColumn("month", F.trunc(day, "month"))
+    return (dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"))
+        .orderBy("month"))
+
+
 def genre_rating_stats(ratings: DataFrame, film_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """``genre_id, name, n_items, n_ratings, mean_rating`` per genre.
 

@@ -73,6 +73,11 @@ def monthly_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_attendance_summary(tables.badge_swipes(spark, data_dir))
 
 
+def weekly_inside_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and week: days present, swipes, summed span and time inside."""
+    return ops.weekly_inside_time(tables.badge_swipes(spark, data_dir))
+
+
 def odd_swipe_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.odd_swipe_days(tables.badge_swipes(spark, data_dir))
 
@@ -177,3 +182,8 @@ SELECT d.emp_id, any_value(nm.name) AS name, count(*) AS days_present, CAST(sum(
 FROM d JOIN nm USING (emp_id) GROUP BY d.emp_id"""
 
 ODD_SWIPE_DAYS_SQL = f"WITH {SWIPES_CTE}, {DAILY_CTE} SELECT emp_id, day, swipes FROM d WHERE swipes % 2 = 1"
+
+WEEKLY_INSIDE_TIME_SQL = f"""WITH {SWIPES_CTE}, {DAILY_CTE}
+SELECT emp_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS days_present,
+       sum(swipes) AS swipes, sum(span_minutes) AS span_minutes, sum(inside_minutes) AS inside_minutes
+FROM d GROUP BY 1, 2"""

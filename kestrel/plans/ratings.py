@@ -76,6 +76,16 @@ def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.item_rating_stats(tables.ratings(spark, data_dir), tables.films(spark, data_dir))
 
 
+def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rating rows, distinct films and mean rating."""
+    return ops.user_rating_stats(tables.ratings(spark, data_dir))
+
+
+def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month: rating rows, distinct raters and mean rating, oldest first."""
+    return ops.rating_trend(tables.ratings(spark, data_dir))
+
+
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_rating_stats(tables.ratings(spark, data_dir), tables.film_genres(spark, data_dir),
                                   tables.genres(spark, data_dir))
@@ -248,6 +258,15 @@ FROM r JOIN (SELECT item_id, unnest(genre_ids) AS genre_id FROM fg) e USING (ite
 JOIN gn ON gn.genre_id = e.genre_id
 GROUP BY e.genre_id, gn.name ORDER BY genre_id"""
 
+USER_RATING_STATS_SQL = f"""WITH {RATINGS_CTE}
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating
+FROM r GROUP BY user_id"""
+
+RATING_TREND_SQL = f"""WITH {RATINGS_CTE}
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts_seconds / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM r WHERE ts_seconds IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
 WRITE_SIMILARITIES_SQL = ITEM_SIMILARITY_SQL + " ORDER BY item_a, item_b"
 
 SIMILAR_ITEMS_JOB_SQL = SIMILAR_ITEMS_SQL
