@@ -146,6 +146,35 @@ def test_repeated_rows_multiply_pairs(spark):
     assert [(s.item_a, s.item_b, s.strength) for s in sims] == [(10, 20, 2)]
 
 
+def _brute_force_similarity(rows):
+    """Cosine and strength over every pair of one user's rows on two films, by loops."""
+    sums = {}
+    for u1, a, x in rows:
+        for u2, b, y in rows:
+            if u1 == u2 and a < b:
+                sxy, sxx, syy, n = sums.get((a, b), (0.0, 0.0, 0.0, 0))
+                sums[(a, b)] = (sxy + x * y, sxx + x * x, syy + y * y, n + 1)
+    out = {}
+    for key, (sxy, sxx, syy, n) in sums.items():
+        den = sxx ** 0.5 * syy ** 0.5
+        out[key] = (round(0.0 if den == 0 else sxy / den, 12), n)
+    return out
+
+
+def test_item_similarity_equals_row_pairs_with_a_hot_user(spark):
+    # User 1 holds most rows: repeated rows, the same film with different
+    # ratings, and a zero rating; the other users are ordinary.
+    rows = ([(1, 10, 4.0)] * 6 + [(1, 10, 2.0)] * 3 + [(1, 20, 5.0)] * 4 + [(1, 30, 0.0)] * 2
+            + [(1, 40, 3.0), (1, 50, 1.0)]
+            + [(2, 10, 5.0), (2, 20, 3.0), (2, 20, 3.0), (3, 30, 4.0), (3, 40, 2.0), (4, 50, 5.0)])
+    got = {(r.item_a, r.item_b): (round(r.score, 12), r.strength)
+           for r in ratings.item_similarity(_ratings(spark, rows)).collect()}
+    assert got == _brute_force_similarity(rows)
+    anchored = {r.item_id: (round(r.score, 12), r.strength)
+                for r in ratings.anchored_similarity(_ratings(spark, rows), 20).collect()}
+    assert anchored == {(b if a == 20 else a): v for (a, b), v in got.items() if 20 in (a, b)}
+
+
 def test_genre_overlap_rule(spark):
     # Anchor 1 has five genres: candidates need two shared.  Anchor with three needs one.
     r = _ratings(spark, [(u, i, 4.0) for u in range(1, 4) for i in (1, 2, 3, 4)])
