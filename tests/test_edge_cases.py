@@ -304,3 +304,19 @@ def test_global_positions_split_long_ties(spark):
     rows = got.select("pos", "n_total").collect()
     assert sorted(r.pos for r in rows) == list(range(1, 5001))
     assert {r.n_total for r in rows} == {5000}
+
+
+def test_split_check_rejects_missing_and_repeated_rows(spark):
+    import pytest
+
+    from kestrel.plans.splits import check_test_sets
+
+    source = _ratings(spark, [(1, 10, 3.0), (1, 10, 3.0), (2, 20, 4.0)])
+    def written(rows):
+        return spark.createDataFrame([(u, i, r, 0, "test") for u, i, r in rows],
+                                     "user_id bigint, item_id bigint, rating double, ts_seconds bigint, split string")
+    check_test_sets(source, written([(1, 10, 3.0), (2, 20, 4.0), (1, 10, 3.0)]))
+    with pytest.raises(ValueError):
+        check_test_sets(source, written([(1, 10, 3.0), (2, 20, 4.0)]))
+    with pytest.raises(ValueError):
+        check_test_sets(source, written([(1, 10, 3.0), (1, 10, 3.0), (1, 10, 3.0), (2, 20, 4.0)]))
