@@ -120,12 +120,18 @@ def resolve_films(raw: DataFrame) -> DataFrame:
     the row with the greatest title wins, then the greatest url; all of the
     winning row's columns come with it.  ``max`` over a struct is an ordinary
     aggregate, so it is combined map-side before the shuffle.
+
+    The winner's title is simply the greatest title (the struct compares the
+    title first), so it is its own aggregate: a query that only needs
+    ``item_id`` and ``title`` keeps just that aggregate after column pruning
+    and reads two columns of the catalogue, not all of them.
     """
     rest = [c for c in FILM_COLUMNS + FLAG_COLUMNS if c not in ("item_id", "title", "url")]
     best = F.max(F.struct("title", "url", *rest)).alias("best")
     return (raw.filter(F.col("title").isNotNull())
-            .groupBy("item_id").agg(best)
-            .select("item_id", *[F.col(f"best.{c}").alias(c) for c in FILM_COLUMNS[1:] + FLAG_COLUMNS]))
+            .groupBy("item_id").agg(F.max("title").alias("title"), best)
+            .select("item_id", "title",
+                    *[F.col(f"best.{c}").alias(c) for c in FILM_COLUMNS[1:] + FLAG_COLUMNS if c != "title"]))
 
 
 def read_films_with_flags(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

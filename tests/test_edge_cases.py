@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel import sources as src
 from kestrel.operators import attendance, graph, ratings, reports, splits, text
+from kestrel.plans.splits import check_test_sets
 
 DAY = dt.date(2026, 12, 2)
 
@@ -307,10 +309,6 @@ def test_global_positions_split_long_ties(spark):
 
 
 def test_split_check_rejects_missing_and_repeated_rows(spark):
-    import pytest
-
-    from kestrel.plans.splits import check_test_sets
-
     source = _ratings(spark, [(1, 10, 3.0), (1, 10, 3.0), (2, 20, 4.0)])
     def written(rows):
         return spark.createDataFrame([(u, i, r, 0, "test") for u, i, r in rows],
