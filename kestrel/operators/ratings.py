@@ -106,22 +106,51 @@ def _scored(sums: DataFrame, *keys: str) -> DataFrame:
                        F.col("strength").cast("long").alias("strength"))
 
 
-def item_similarity(ratings: DataFrame) -> DataFrame:
+# Pair rows one join key should produce at most.  A user whose distinct
+# films make more pairs than this is split over several join keys.
+PAIRS_PER_KEY = 2_000_000
+
+
+def salted_user_sums(sums: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the pair self-join, with a ``salt`` that splits heavy users.
+
+    A user with ``d`` distinct films makes ``d * (d - 1) / 2`` pairs, all
+    under one join key; the count of rows is small (at most the catalogue)
+    but the work is quadratic, so byte-based skew handling never sees it.
+    Such a user gets ``S = ceil(pairs / pairs_per_key)`` salts (at most
+    ``d``): each of their rows on side ``a`` takes one salt from a hash of
+    the film, and each row on side ``b`` is repeated once per salt.  Every
+    pair of the user's rows still meets exactly once, under the salt of
+    its ``a`` row, and the pairs are spread over ``S`` join keys.  Ordinary
+    users get one salt and are not repeated.
+    """
+    d = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    pairs = d * (d - F.lit(1)) / F.lit(2)
+    n_salts = F.least(d, F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_key)))).cast("int")
+    counted = sums.withColumn("n_salts", n_salts)
+    a = counted.select("user_id", F.pmod(F.xxhash64("item_id"), F.col("n_salts")).cast("int").alias("salt"),
+                       F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in ("c", "s", "q")])
+    b = (counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1))))
+         .select(F.col("user_id").alias("user_b"), F.col("salt").alias("salt_b"), F.col("item_id").alias("item_b"),
+                 *[F.col(c).alias(f"{c}_b") for c in ("c", "s", "q")]))
+    return a, b
+
+
+def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``item_a, item_b, score, strength`` for every co-rated pair of films.
 
     Ratings are first reduced to one row per user and film
-    (:func:`user_item_sums`), then self-joined on ``user_id`` with a
-    shuffled sort-merge join (the shuffle is computed once and reused for
-    both sides, and adaptive execution splits a user holding a large share
-    of the rows over several tasks).  The pair sums are partial aggregates
-    in the same stage as the join, so only one row per pair and task is
-    shuffled; the result has at most one row per pair of catalogue films.
+    (:func:`user_item_sums`), then self-joined on ``user_id`` (and a salt
+    that splits users with many films, see :func:`salted_user_sums`) with a
+    shuffled sort-merge join, never a broadcast of either side.  The pair
+    sums are partial aggregates in the same stage as the join, so only one
+    row per pair and task is shuffled; the result has at most one row per
+    pair of catalogue films.
     """
-    sums = user_item_sums(ratings)
-    a = _side(sums, "a")
-    b = _side(sums, "b", user="user_b")
-    pairs = a.join(b.hint("merge"), (F.col("user_id") == F.col("user_b")) & (F.col("item_a") < F.col("item_b")),
-                   "inner")
+    a, b = salted_user_sums(user_item_sums(ratings), pairs_per_key)
+    on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
+          & (F.col("item_a") < F.col("item_b")))
+    pairs = a.join(b.hint("merge"), on, "inner")
     return _scored(pairs.groupBy("item_a", "item_b").agg(*_factored_sums()), "item_a", "item_b")
 
 

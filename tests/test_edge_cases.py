@@ -172,6 +172,11 @@ def test_item_similarity_equals_row_pairs_with_a_hot_user(spark):
     got = {(r.item_a, r.item_b): (round(r.score, 12), r.strength)
            for r in ratings.item_similarity(_ratings(spark, rows)).collect()}
     assert got == _brute_force_similarity(rows)
+    # Splitting the heavy user over several join keys changes nothing.
+    for per_key in (1, 2, 3):
+        salted = {(r.item_a, r.item_b): (round(r.score, 12), r.strength)
+                  for r in ratings.item_similarity(_ratings(spark, rows), pairs_per_key=per_key).collect()}
+        assert salted == got
     anchored = {r.item_id: (round(r.score, 12), r.strength)
                 for r in ratings.anchored_similarity(_ratings(spark, rows), 20).collect()}
     assert anchored == {(b if a == 20 else a): v for (a, b), v in got.items() if 20 in (a, b)}
