@@ -29,6 +29,11 @@ TOP_K_BY_GENRE = 5
 MAX_GENRE_ID = 18
 
 
+# Pair rows one join key should produce at most.  A user whose rows make
+# more pairs than this is split over several join keys.
+PAIRS_PER_KEY = 2_000_000
+
+
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """``rating, n``: rows per rating value, ascending by value."""
     return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n")).orderBy("rating")
@@ -58,22 +63,20 @@ def item_popularity(ratings: DataFrame, films: DataFrame) -> DataFrame:
             .orderBy("n", "item_id"))
 
 
-def co_rating_pairs(ratings: DataFrame) -> DataFrame:
+def co_rating_pairs(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``user_id, item_a, item_b, rating_a, rating_b`` for item_a < item_b.
 
     One row per pair of one user's rows on two different films.  This is an
-    equi-join on ``user_id`` with the inequality in the join condition.  The
-    join is a shuffled sort-merge join, never a broadcast: both sides are
-    the same table, and a shuffle on ``user_id`` spreads the pair generation
-    over every task (the exchange is computed once and reused for the second
-    side); a user with many ratings is split across tasks by adaptive skew
-    handling.
+    equi-join on ``user_id`` with the inequality in the join condition, as a
+    shuffled sort-merge join, never a broadcast.  A user with many rows is
+    split over several join keys exactly as in :func:`salted_user_sums`
+    (their rows are counted here, not their films).
     """
-    a = ratings.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"))
-    b = ratings.select(F.col("user_id").alias("user_b"), F.col("item_id").alias("item_b"),
-                       F.col("rating").alias("rating_b"))
-    return (a.join(b.hint("merge"), (a.user_id == b.user_b) & (a.item_a < b.item_b), "inner")
-            .select("user_id", "item_a", "item_b", "rating_a", "rating_b"))
+    a, b = _salted_sides(ratings.select("user_id", "item_id", F.col("rating").alias("r")), ["r"], pairs_per_key)
+    on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
+          & (F.col("item_a") < F.col("item_b")))
+    return (a.join(b.hint("merge"), on, "inner")
+            .select("user_id", "item_a", "item_b", F.col("r_a").alias("rating_a"), F.col("r_b").alias("rating_b")))
 
 
 def user_item_sums(ratings: DataFrame) -> DataFrame:
@@ -106,36 +109,41 @@ def _scored(sums: DataFrame, *keys: str) -> DataFrame:
                        F.col("strength").cast("long").alias("strength"))
 
 
-# Pair rows one join key should produce at most.  A user whose distinct
-# films make more pairs than this is split over several join keys.
-PAIRS_PER_KEY = 2_000_000
-
+def _salted_sides(rows: DataFrame, values: list[str], pairs_per_key: int) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a per-user self-join of ``rows``, with a ``salt`` that splits heavy users.
 
-def salted_user_sums(sums: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the pair self-join, with a ``salt`` that splits heavy users.
-
-    A user with ``d`` distinct films makes ``d * (d - 1) / 2`` pairs, all
-    under one join key; the count of rows is small (at most the catalogue)
-    but the work is quadratic, so byte-based skew handling never sees it.
-    Such a user gets ``S = ceil(pairs / pairs_per_key)`` salts (at most
-    ``d``): each of their rows on side ``a`` takes one salt from a hash of
-    the film, and each row on side ``b`` is repeated once per salt.  Every
-    pair of the user's rows still meets exactly once, under the salt of
-    its ``a`` row, and the pairs are spread over ``S`` join keys.  Ordinary
-    users get one salt and are not repeated.
+    ``rows`` has ``user_id``, ``item_id`` and ``values``.  A user with ``d``
+    rows makes ``d * (d - 1) / 2`` pairs under one join key; such a user
+    gets ``S = ceil(pairs / pairs_per_key)`` salts (at most ``d``).  Each of
+    their rows on side ``a`` takes one salt from a hash of the film, and
+    each row on side ``b`` is repeated once per salt, so every pair of the
+    user's rows still meets exactly once, under the salt of its ``a`` row,
+    and the pairs are spread over ``S`` join keys.  Ordinary users get one
+    salt and are not repeated.
     """
     d = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
     pairs = d * (d - F.lit(1)) / F.lit(2)
     n_salts = F.least(d, F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_key)))).cast("int")
-    counted = sums.withColumn("n_salts", n_salts)
+    counted = rows.withColumn("n_salts", n_salts)
     a = counted.select("user_id", F.pmod(F.xxhash64("item_id"), F.col("n_salts")).cast("int").alias("salt"),
-                       F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in ("c", "s", "q")])
+                       F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in values])
     b = (counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1))))
          .select(F.col("user_id").alias("user_b"), F.col("salt").alias("salt_b"), F.col("item_id").alias("item_b"),
-                 *[F.col(c).alias(f"{c}_b") for c in ("c", "s", "q")]))
+                 *[F.col(c).alias(f"{c}_b") for c in values]))
     return a, b
 
 
+def salted_user_sums(sums: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the pair self-join of :func:`user_item_sums`, heavy users salted.
+
+    After the reduction a user has one row per distinct film, so their row
+    count is small (at most the catalogue) but their pair work is
+    quadratic, and byte-based skew handling never sees it; the salting of
+    :func:`_salted_sides` spreads it over several join keys.
+    """
+    return _salted_sides(sums, ["c", "s", "q"], pairs_per_key)
+
+
 def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``item_a, item_b, score, strength`` for every co-rated pair of films.
 

@@ -144,6 +144,8 @@ def test_repeated_rows_multiply_pairs(spark):
     rows = [(1, 10, 3.0), (1, 10, 3.0), (1, 20, 4.0)]
     pairs = ratings.co_rating_pairs(_ratings(spark, rows)).collect()
     assert len(pairs) == 2
+    salted = ratings.co_rating_pairs(_ratings(spark, rows), pairs_per_key=1).collect()
+    assert sorted(salted) == sorted(pairs)
     sims = ratings.item_similarity(_ratings(spark, rows)).collect()
     assert [(s.item_a, s.item_b, s.strength) for s in sims] == [(10, 20, 2)]
 
