@@ -121,10 +121,11 @@ def _salted_sides(rows: DataFrame, values: list[str], pairs_per_key: int) -> tup
     and the pairs are spread over ``S`` join keys.  Ordinary users get one
     salt and are not repeated.
     """
-    d = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    d = F.col("_d")
     pairs = d * (d - F.lit(1)) / F.lit(2)
     n_salts = F.least(d, F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_key)))).cast("int")
-    counted = rows.withColumn("n_salts", n_salts)
+    counted = (rows.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+               .withColumn("n_salts", n_salts))
     a = counted.select("user_id", F.pmod(F.xxhash64("item_id"), F.col("n_salts")).cast("int").alias("salt"),
                        F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in values])
     b = (counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1))))

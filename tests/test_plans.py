@@ -43,8 +43,12 @@ def test_windows_are_partitioned(spark, small_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         for line in plan.splitlines():
             if "Window [" in line:
-                assert "windowspecdefinition(" in line and line.count("ASC") + line.count("DESC") > 0
-                assert "SinglePartition" not in _plan(df)
+                # Partition expressions come first in a window spec; an
+                # unpartitioned window starts with its ordering instead.
+                first = line.split("windowspecdefinition(")[1].split(",")[0]
+                assert not first.startswith("specifiedwindowframe"), line
+                assert "ASC" not in first and "DESC" not in first, line
+        assert "SinglePartition" not in _plan(df)
 
 
 def test_split_positions_use_no_single_partition_window_on_rows(spark, small_dir):
