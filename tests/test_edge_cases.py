@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel import sources as src
 from kestrel.operators import attendance, graph, ratings, reports, splits, text
 from kestrel.plans.splits import check_test_sets
+from kestrel.session import keep_table_counted
 
 DAY = dt.date(2026, 12, 2)
 
@@ -325,3 +326,30 @@ def test_split_check_rejects_missing_and_repeated_rows(spark):
         check_test_sets(source, written([(1, 10, 3.0), (2, 20, 4.0)]))
     with pytest.raises(ValueError):
         check_test_sets(source, written([(1, 10, 3.0), (1, 10, 3.0), (1, 10, 3.0), (2, 20, 4.0)]))
+
+
+def test_keep_table_counts_rows_during_the_write(spark):
+    df = spark.range(10).select(F.col("id"), (F.col("id") % 3 == 0).alias("flag"))
+    kept, n = keep_table_counted(df, "count-test")
+    assert n == 10 and kept.count() == 10
+    _, flagged = keep_table_counted(df, "count-test", flag="flag")
+    assert flagged == 4
+    _, empty = keep_table_counted(df.filter("id < 0"), "count-test")
+    assert empty == 0
+
+
+def test_rating_trend_ignores_the_session_time_zone(spark):
+    # One rating a second before and one at midnight UTC on 1 March 2026.
+    midnight = int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+    rows = spark.createDataFrame([(1, 10, 4.0, midnight - 1), (2, 10, 2.0, midnight), (3, 10, 5.0, None)],
+                                 "user_id bigint, item_id bigint, rating double, ts_seconds bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([(r.month, r.n_ratings) for r in ratings.rating_trend(rows).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == [(dt.date(2026, 2, 1), 1), (dt.date(2026, 3, 1), 1)]
+    assert results[1] == results[0] and results[2] == results[0]
