@@ -28,7 +28,6 @@ TOP_K_BY_GENRE = 5
 # Genre ids are 0 to 18.
 MAX_GENRE_ID = 18
 
-
 # Pair rows one join key should produce at most.  A user whose rows make
 # more pairs than this is split over several join keys.
 PAIRS_PER_KEY = 2_000_000
