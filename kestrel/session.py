@@ -102,3 +102,20 @@ def keep_table_counted(df: DataFrame, label: str, sort_within: list[str] | None
     out = out.sortWithinPartitions(*sort_within) if sort_within else out
     out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"] or 0)
+
+
+class KeptTable:
+    """A Parquet table in the shared folder that its maker may remove when it is no longer read."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self._spark, self._schema = df.sparkSession, df.schema
+        self._path = new_scratch_dir(self._spark, label)
+        df.write.mode("errorifexists").parquet(self._path)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete this table's own folder, through the file system that holds it."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
