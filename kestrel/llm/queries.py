@@ -2,20 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, sharding
+from kestrel.llm import decontamination, language_id, mixing, sharding, simhash, token_files
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
 SHARDS = 24
+SIMHASH_WORDS = 3
+SIMHASH_BITS = 3
+END_ID = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words stand in passages of benchmark items, and which items those are."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"), ["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the least document of its group of near duplicates."""
+    found = KeptTable(simhash.near_duplicates(read_table(spark, data_dir, "documents"), ["doc_id"],
+                                              SIMHASH_WORDS, SIMHASH_BITS), "near-duplicates").read()
+    least = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "group").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files they were written to."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    folder = token_files.token_folder(documents)
+    index = token_files.write_token_files(documents, "doc_id", token_files.default_tokenizer(), END_ID, folder)
+    return token_files.read_documents(index, "doc_id", folder)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all documents, from which no language is learned."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document as its whole text tells it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    sample = language_id.sample_texts(documents.where(~held_out(F.col("doc_id"))), "doc_id", "lang")
+    found = language_id.identify(documents.select("doc_id", "text"), language_id.train_model(sample))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted.
 
