@@ -80,12 +80,20 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def sample_texts(documents: DataFrame, key: str, label: str, text: str = "text",
                  per_language: int = SAMPLE_TEXTS) -> list[tuple[str, str]]:
-    """A fixed random sample of labelled texts, no more than ``per_language`` of each language."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (documents.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).select(key).distinct())
-    rows = (documents.where(F.col(label).isNotNull() & F.col(text).isNotNull()).join(chosen, key, "left_semi")
-            .select(label, F.substring(text, 1, SAMPLE_CHARACTERS)).collect())
+    """A fixed random sample of labelled texts, no more than ``per_language`` of each language.
+
+    Each language is thinned out by a hash of the key as its texts are read, so what is ranked is small.
+    """
+    labelled = documents.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    # One row per language.
+    sizes = F.broadcast(labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_of")))
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(1 << 53))
+    order = Window.partitionBy(label).orderBy("_draw", key)
+    rows = (labelled.withColumn("_draw", draw).join(sizes, label)
+            .where(F.col("_draw") * F.col("_of") <= 2 * per_language)
+            .select(label, key, "_draw", F.substring(text, 1, SAMPLE_CHARACTERS).alias("_start"))
+            .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+            .select(label, "_start").collect())
     return sorted((r[0], r[1]) for r in rows)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, language_id, mixing, sharding, simhash, token_files
+from kestrel.llm import decontamination, language_id, mixing, sharding, simhash, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -13,6 +13,7 @@ SHARDS = 24
 SIMHASH_WORDS = 3
 SIMHASH_BITS = 3
 END_ID = 1
+NEAR_COSINE = 0.98
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding to near ones of its label, and which one of each group of near ones to keep."""
+    found = vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label",
+                                      NEAR_COSINE)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least document of its group of near duplicates."""
     found = KeptTable(simhash.near_duplicates(read_table(spark, data_dir, "documents"), ["doc_id"],

@@ -28,34 +28,43 @@ from kestrel.session import KeptTable, new_scratch_dir
 
 SEQUENCE = 1024
 BATCH_ROWS = 512
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
 ENCODE_BYTES = 8 << 20
 #: ASCII punctuation that never joins the letters before it in one token.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class WordIds(dict):
-    """The ids of words, as bytes; a word is encoded when first asked for.
+class WordIds:
+    """The ids of words, as bytes; a word's stem is encoded when it first occurs.
 
     For tokenizers that drop white space, ignore case and split letters from
-    punctuation, so that only a word's lower-case stem needs the tokenizer.
+    punctuation, so that a word's stem in lower case and the marks after it can
+    be encoded apart.  ASCII letters need no normalising and go straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._stems: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def __missing__(self, word: str) -> bytes:
+    def __getitem__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
-        if stem and len(stem) < len(word) and stem[-1].isalpha():
-            ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word != word.lower():
-            ids = self[word.lower()]
-        else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = ids
+        if stem and stem[-1].isalpha():
+            return self._encode(stem) + (self._encode(word[len(stem):]) if len(stem) < len(word) else b"")
+        return self._encode(word)
+
+    def _encode(self, stem: str) -> bytes:
+        if plain := stem.isascii():
+            stem = stem.lower()
+        ids = self._stems.get(stem)
+        if ids is None:
+            if plain and stem.isalpha():
+                numbers = [token.id for token in self._model.tokenize(stem)]
+            else:
+                numbers = self._tokenizer.encode(stem, add_special_tokens=False).ids
+            if len(self._stems) >= CACHE_WORDS:
+                self._stems.clear()
+            ids = self._stems[stem] = np.array(numbers, self.dtype).tobytes()
         return ids
 
 
