@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, language_id, mixing, sharding, simhash, token_files, vector_dedup
+from kestrel.llm import decontamination, html_extraction, language_id, mixing, sharding, simhash, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -46,6 +46,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's token ids, read back from the files they were written to."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
