@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, html_extraction, language_id, mixing, sharding, simhash, token_files, vector_dedup
+from kestrel.llm import decontamination, html_extraction, language_id, lm_scoring, mixing, sharding, simhash, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -52,6 +52,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like those labelled as good, by the losses of two language models."""
+    good = (read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+            .withColumn("good", F.lit(True)))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.score_documents(documents, ["doc_id"], F.col("good"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's token ids, read back from the files they were written to."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
