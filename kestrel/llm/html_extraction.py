@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import KeptTable
+
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>?)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -137,6 +139,8 @@ def extract_text(pages: DataFrame, page: str = "page_id", url: str = "url", html
               .mapInArrow(parse, f"page {kind}, url string, host string, blocks array<struct<path: string, text: string>>"))
     inside = F.filter("blocks", lambda b: F.startswith(F.concat(b["path"], F.lit("/")), F.concat("main", F.lit("/"))))
     chosen = F.when(F.coalesce(F.size(inside), F.lit(0)) > 0, inside).otherwise(F.col("blocks"))
-    return (blocks.join(deduce_templates(blocks), "host", "left")
+    # Written first: its size then tells whether the pages can stay where they are.
+    templates = KeptTable(deduce_templates(blocks), "page-templates").read()
+    return (blocks.join(templates, "host", "left")
             .select(F.col("page").alias(page), F.col("url").alias(url),
                     F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text")))
