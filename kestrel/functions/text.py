@@ -53,4 +53,4 @@ def like_regex(pattern: str) -> str:
             out.append("\\" + ch)
         else:
             out.append(ch)
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"\z"

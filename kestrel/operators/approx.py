@@ -1,4 +1,4 @@
-"""Sketch-based and pruned variants of the ratings queries.
+"""Sketch-based variants of the ratings queries.
 
 The sketches are Spark's built-in mergeable aggregates (HyperLogLog++),
 computed per task and merged, so no key's rows are gathered in one place.
@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ratings import (ANCHOR_ITEM, MIN_SCORE, MIN_STRENGTH, TOP_K, _factored_sums, _passing,
-                                       _rank_order, _scored, _side, _titles_for, user_item_sums)
-
 # Relative standard deviation of the per-film distinct-rater sketch.
 RATERS_RSD = 0.01
 
@@ -20,34 +17,3 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     """``item_id, n_users_est``: sketched number of distinct raters per film."""
     return ratings.groupBy("item_id").agg(
         F.approx_count_distinct("user_id", RATERS_RSD).cast("bigint").alias("n_users_est"))
-
-
-def approx_similar_items(ratings: DataFrame, films: DataFrame, item_id: int = ANCHOR_ITEM,
-                         min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH,
-                         k: int = TOP_K) -> DataFrame:
-    """``item_id, title, score, strength``: the anchor's neighbours, scoring few pairs.
-
-    Never scores all pairs, and not even all of the anchor's pairs: a film
-    ``j`` can reach strength ``s`` only if ``rows(j) * m > s``, where ``m``
-    is the most rows any one user has on the anchor (strength is the sum,
-    over co-raters, of their anchor rows times their rows on ``j``).  Films
-    failing that bound are dropped before the join; the rest are scored
-    exactly, so every returned row carries its exact score and strength and
-    no passing neighbour is lost.
-    """
-    sums = user_item_sums(ratings)
-    anchor_sums = sums.filter(F.col("item_id") == F.lit(item_id))
-    # One number: the most rows a single user has on the anchor.
-    most = anchor_sums.agg(F.max("c").alias("m")).first()["m"] or 0
-    others = sums.filter(F.col("item_id") != F.lit(item_id))
-    reachable = (others.groupBy("item_id").agg(F.sum("c").alias("rows"))
-                 .filter(F.col("rows") * F.lit(most) > F.lit(min_strength))
-                 .select("item_id"))
-    candidates = others.join(reachable, "item_id", "left_semi")
-    joined = _side(anchor_sums, "a", user="anchor_user").join(
-        _side(candidates, "b"), F.col("anchor_user") == F.col("user_id"), "inner")
-    scored = _scored(joined.groupBy(F.col("item_b").alias("item_id")).agg(*_factored_sums()), "item_id")
-    top = _passing(scored, min_score, min_strength).orderBy(*_rank_order()).limit(k)
-    return (top.join(_titles_for(top, films), "item_id", "left")
-            .select("item_id", "title", "score", "strength")
-            .orderBy(*_rank_order()))

@@ -28,6 +28,7 @@ from kestrel.functions import hm, hm_numerator, strip_space, whole_minutes
 
 # Default parameters: the report day, the short-day limit in minutes, the
 # day count of the monthly means, and the part-time cohort and its period.
+WORK_START = dt.time(9, 0)
 REPORT_DAY = dt.date(2026, 12, 2)
 SHORT_DAY_MINUTES = 480
 PERIOD_DAYS = 31
@@ -224,3 +225,16 @@ def approx_span_quantiles(swipes: DataFrame) -> DataFrame:
     return (attendance_daily(swipes).agg(q.alias("q"))
             .select(*[F.get("q", i).cast("bigint").alias(name)
                       for i, name in enumerate(["p50", "p90", "p99"])]))
+
+
+def late_arrivals(swipes: DataFrame, start: dt.time = WORK_START) -> DataFrame:
+    """``emp_id, name, day, first_ts_ms, delay_minutes`` where the first swipe of a day is later than ``start``.
+
+    ``start`` is a UTC time on the day that the swipes are booked on, so a night
+    shift's first swipe after midnight is measured from the day before.
+    """
+    begin = F.unix_date("day").cast("bigint") * 86_400_000 + (start.hour * 60 + start.minute) * 60_000
+    first = (swipes.groupBy("emp_id", "day").agg(F.min("ts_ms").alias("first_ts_ms"))
+             .filter(F.col("first_ts_ms") > begin))
+    return _with_names(first, swipes).select(
+        "emp_id", "name", "day", "first_ts_ms", F.floor((F.col("first_ts_ms") - begin) / 60_000).alias("delay_minutes"))

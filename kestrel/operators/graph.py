@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.components import connected_components
 from kestrel.session import keep_table, keep_table_counted
 
 TOP_NODES = 10
@@ -96,26 +97,11 @@ def hero_separation(adjacency: DataFrame, start: int = START_NODE) -> DataFrame:
 def hero_components(adjacency: DataFrame) -> DataFrame:
     """``node_id, component``: each node labelled by the smallest id in its group.
 
-    Links are undirected.  Minimum-label propagation: every node starts with
-    its own id and each round takes the smallest label among itself and its
-    neighbours, until no label changes; the rounds needed are at most the
-    largest distance within a group.  Repeats and self-links change nothing.
+    Links are undirected; repeats and self-links change nothing.  The number
+    of rounds grows with the logarithm of a group's longest path.
     """
-    directed = edges(adjacency).filter(F.col("src") != F.col("dst"))
-    links = keep_table(directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                       .distinct(), "graph-links", ["src"])
+    groups = connected_components(edges(adjacency))
     nodes = (adjacency.select("node_id")
-             .unionByName(adjacency.select(F.explode("neighbors").alias("node_id")))
-             .distinct())
-    labels = keep_table(nodes.select("node_id", F.col("node_id").alias("component")), "graph-labels")
-    while True:
-        offered = (links.join(labels, links.src == labels.node_id, "inner")
-                   .select(F.col("dst").alias("node_id"), F.col("component").alias("offer")))
-        best = offered.groupBy("node_id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node_id", "left")
-                   .select("node_id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("changed")))
-        updated, changed = keep_table_counted(updated, "graph-labels", flag="changed")
-        labels = updated.select("node_id", "component")
-        if changed == 0:
-            return labels
+             .unionByName(adjacency.select(F.explode("neighbors").alias("node_id"))).distinct())
+    return (nodes.join(groups, F.col("node_id") == F.col("node"), "left")
+            .select("node_id", F.coalesce("component", "node_id").alias("component")))

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import cosine_score
+from kestrel.session import keep_table
 
 # Default parameters of the similar-items search: anchor film, the two
 # thresholds (both strict) and the number of neighbours returned.
 ANCHOR_ITEM = 50
 MIN_SCORE = 0.97
+LIKED_RATING = 4.0
 MIN_STRENGTH = 50
 TOP_K = 10
 TOP_K_BY_GENRE = 5
@@ -68,10 +70,10 @@ def co_rating_pairs(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> D
     One row per pair of one user's rows on two different films.  This is an
     equi-join on ``user_id`` with the inequality in the join condition, as a
     shuffled sort-merge join, never a broadcast.  A user with many rows is
-    split over several join keys exactly as in :func:`salted_user_sums`
-    (their rows are counted here, not their films).
+    split over several join keys, see :func:`heavy_users`.
     """
-    a, b = _salted_sides(ratings.select("user_id", "item_id", F.col("rating").alias("r")), ["r"], pairs_per_key)
+    a, b = _salted_sides(ratings.select("user_id", "item_id", F.col("rating").alias("r")), ["r"],
+                         heavy_users(ratings, pairs_per_key))
     on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
           & (F.col("item_a") < F.col("item_b")))
     return (a.join(b.hint("merge"), on, "inner")
@@ -108,54 +110,49 @@ def _scored(sums: DataFrame, *keys: str) -> DataFrame:
                        F.col("strength").cast("long").alias("strength"))
 
 
-def _salted_sides(rows: DataFrame, values: list[str], pairs_per_key: int) -> tuple[DataFrame, DataFrame]:
+def heavy_users(ratings: DataFrame, pairs_per_key: int) -> DataFrame:
+    """``user_id, n_salts`` of the users whose rows make more than ``pairs_per_key`` pairs.
+
+    Such users have thousands of rows each, so the list is short beside the
+    ratings.  It is written first, and its size tells the planner how to join it.
+    """
+    n = F.col("n")
+    salts = F.least(n, F.ceil(n * (n - 1) / 2 / pairs_per_key)).cast("int")
+    return keep_table(ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                      .select("user_id", salts.alias("n_salts")).where("n_salts > 1"), "heavy-users")
+
+
+def _salted_sides(rows: DataFrame, values: list[str], heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of a per-user self-join of ``rows``, with a ``salt`` that splits heavy users.
 
-    ``rows`` has ``user_id``, ``item_id`` and ``values``.  A user with ``d``
-    rows makes ``d * (d - 1) / 2`` pairs under one join key; such a user
-    gets ``S = ceil(pairs / pairs_per_key)`` salts (at most ``d``).  Each of
-    their rows on side ``a`` takes one salt from a hash of the film, and
+    ``rows`` has ``user_id``, ``item_id`` and ``values``.  Each of a heavy user's rows on
+    side ``a`` takes one of the user's salts from a hash of the film, and
     each row on side ``b`` is repeated once per salt, so every pair of the
     user's rows still meets exactly once, under the salt of its ``a`` row,
-    and the pairs are spread over ``S`` join keys.  Ordinary users get one
+    and the pairs are spread over that many join keys.  Other users have one
     salt and are not repeated.
     """
-    d = F.col("_d")
-    pairs = d * (d - F.lit(1)) / F.lit(2)
-    n_salts = F.least(d, F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_key)))).cast("int")
-    counted = (rows.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-               .withColumn("n_salts", n_salts))
-    a = counted.select("user_id", F.pmod(F.xxhash64("item_id"), F.col("n_salts")).cast("int").alias("salt"),
-                       F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in values])
-    b = (counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1))))
+    salted = rows.join(heavy, "user_id", "left").withColumn("n_salts", F.coalesce("n_salts", F.lit(1)))
+    a = salted.select("user_id", F.pmod(F.xxhash64("item_id"), F.col("n_salts")).cast("int").alias("salt"),
+                      F.col("item_id").alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in values])
+    b = (salted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1))))
          .select(F.col("user_id").alias("user_b"), F.col("salt").alias("salt_b"), F.col("item_id").alias("item_b"),
                  *[F.col(c).alias(f"{c}_b") for c in values]))
     return a, b
 
 
-def salted_user_sums(sums: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the pair self-join of :func:`user_item_sums`, heavy users salted.
-
-    After the reduction a user has one row per distinct film, so their row
-    count is small (at most the catalogue) but their pair work is
-    quadratic, and byte-based skew handling never sees it; the salting of
-    :func:`_salted_sides` spreads it over several join keys.
-    """
-    return _salted_sides(sums, ["c", "s", "q"], pairs_per_key)
-
-
 def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``item_a, item_b, score, strength`` for every co-rated pair of films.
 
     Ratings are first reduced to one row per user and film
     (:func:`user_item_sums`), then self-joined on ``user_id`` (and a salt
-    that splits users with many films, see :func:`salted_user_sums`) with a
+    that splits users with many films, see :func:`heavy_users`) with a
     shuffled sort-merge join, never a broadcast of either side.  The pair
     sums are partial aggregates in the same stage as the join, so only one
     row per pair and task is shuffled; the result has at most one row per
     pair of catalogue films.
     """
-    a, b = salted_user_sums(user_item_sums(ratings), pairs_per_key)
+    a, b = _salted_sides(user_item_sums(ratings), ["c", "s", "q"], heavy_users(ratings, pairs_per_key))
     on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
           & (F.col("item_a") < F.col("item_b")))
     pairs = a.join(b.hint("merge"), on, "inner")
@@ -169,14 +166,14 @@ def _rank_order(score: str = "score", strength: str = "strength", neighbour: str
 def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
     """``anchor, item_id, score, strength`` of every film co-rated with one anchor film.
 
-    Scores only the pairs that contain the anchor: the anchor's rows are
-    filtered at the scan and joined to the other rows of the same users, so
-    the work is the anchor's raters' rows, not all pairs.  Scores equal
+    Scores only the pairs that contain the anchor: only its raters' rows
+    are summed up, and the anchor's are joined to the others of the same users.  Scores equal
     :func:`item_similarity`'s: both use the same per-user sums and the
     cosine is symmetric.  ``anchor`` carries the anchor id as data, for
     lookups keyed by it.
     """
-    sums = user_item_sums(ratings)
+    raters = ratings.filter(F.col("item_id") == F.lit(item_id)).select("user_id").distinct()
+    sums = user_item_sums(ratings.join(raters, "user_id", "left_semi"))
     anchor = _side(sums.filter(F.col("item_id") == F.lit(item_id)), "a", user="anchor_user")
     others = _side(sums.filter(F.col("item_id") != F.lit(item_id)), "b")
     joined = anchor.join(others, F.col("anchor_user") == F.col("user_id"), "inner")
@@ -286,10 +283,7 @@ def top_k_similar_per_item(sims: DataFrame, k: int = TOP_K, min_score: float = M
     window holds at most one row per other film in the catalogue, so its
     size is bounded by the catalogue, not by the ratings.
     """
-    passing = _passing(sims, min_score, min_strength)
-    both = (passing.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbor_id"), "score", "strength")
-            .unionByName(passing.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("neighbor_id"),
-                                        "score", "strength")))
+    both = both_ways(sims, min_score, min_strength)
     w = Window.partitionBy("item_id").orderBy(*_rank_order(neighbour="neighbor_id"))
     return (both.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= F.lit(k))
@@ -350,28 +344,80 @@ def genre_rating_stats(ratings: DataFrame, film_genres: DataFrame, genres: DataF
             .orderBy("genre_id"))
 
 
-# Defaults of the per-user recommender: neighbours kept per film and the
-# thresholds they must pass, and the number of films recommended per user.
-REC_NEIGHBOURS = 20
-REC_MIN_SCORE = 0.0
-REC_MIN_STRENGTH = 2
+def both_ways(sims: DataFrame, min_score: float, min_strength: int) -> DataFrame:
+    """``item_id, neighbor_id, score, strength``: every pair above the thresholds, once from either film."""
+    passing = _passing(sims, min_score, min_strength)
+    return (passing.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbor_id"), "score", "strength")
+            .unionByName(passing.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("neighbor_id"),
+                                        "score", "strength")))
+
+
+def similar_items_for_user_history(ratings: DataFrame, films: DataFrame, sims: DataFrame, user_id: int | None = None,
+                                   min_rating: float = LIKED_RATING, min_score: float = MIN_SCORE,
+                                   min_strength: int = MIN_STRENGTH) -> DataFrame:
+    """``item_id, title, score, strength, because_of, n_liked``: films like those one user liked.
+
+    A candidate carries its best pair with a liked film and the number of liked
+    films it is similar to; films the user has rated at all are left out.
+    Without ``user_id`` the user with most ratings is served, the smallest id on a tie.
+    """
+    if user_id is None:
+        user = (ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.col("n").desc(), "user_id").limit(1).select("user_id"))
+        own = ratings.join(F.broadcast(user), "user_id", "left_semi")
+    else:
+        own = ratings.filter(F.col("user_id") == F.lit(user_id))
+    liked = own.filter(F.col("rating") >= F.lit(min_rating)).select("item_id").distinct()
+    best = F.max(F.struct("score", "strength", (-F.col("item_id")).alias("liked"))).alias("best")
+    found = (both_ways(sims, min_score, min_strength).join(liked, "item_id", "left_semi")
+             .groupBy("neighbor_id").agg(best, F.count(F.lit(1)).alias("n_liked"))
+             .withColumnRenamed("neighbor_id", "item_id").join(own.select("item_id").distinct(), "item_id", "left_anti"))
+    return (found.join(films.select("item_id", "title"), "item_id", "left")
+            .select("item_id", "title", "best.score", "best.strength", (-F.col("best.liked")).alias("because_of"), "n_liked")
+            .orderBy(*_rank_order()))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, ts_seconds`` of each pair's latest row.
+
+    A row without a time is older than any other; of equally late rows the highest rating wins.
+    """
+    latest = F.max(F.struct("ts_seconds", "rating")).alias("latest")
+    return (ratings.groupBy("user_id", "item_id").agg(latest)
+            .select("user_id", "item_id", "latest.rating", "latest.ts_seconds"))
+
+
+def audience_rating_report(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """``age_band, occupation, n_users, n_ratings, mean_rating`` per ten years of age and occupation.
+
+    Users without a profile, or with nulls in it, form groups of their own.  Ratings are
+    summed up per user before profiles are joined.
+    """
+    profiles = (users.groupBy("user_id").agg(F.max(F.struct("age", "occupation")).alias("p"))
+                .select("user_id", (F.floor(F.col("p.age") / 10) * 10).cast("int").alias("age_band"), "p.occupation"))
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return (per_user.join(profiles, "user_id", "left").groupBy("age_band", "occupation")
+            .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
+            .select("age_band", "occupation", "n_users", "n_ratings",
+                    (F.col("total") / F.col("n_ratings")).alias("mean_rating")))
+
+
+# Films recommended per user.
 REC_PER_USER = 10
 
 
-def user_recommendations(ratings: DataFrame, films: DataFrame, sims: DataFrame,
-                         n: int = REC_PER_USER, neighbours: int = REC_NEIGHBOURS,
-                         min_score: float = REC_MIN_SCORE, min_strength: int = REC_MIN_STRENGTH) -> DataFrame:
+def user_recommendations(ratings: DataFrame, films: DataFrame, sims: DataFrame, n: int = REC_PER_USER,
+                         min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH) -> DataFrame:
     """``user_id, rank, item_id, title, score, support`` for every user.
 
-    Item-based collaborative filtering: each film a user rated votes for its
-    nearest ``neighbours`` films (from the similarity table), weighted by
+    Item-based collaborative filtering: each film a user rated votes for all
+    films similar to it above the thresholds, weighted by
     similarity; a candidate's score is the similarity-weighted mean of the
     user's ratings of the films that voted for it, and ``support`` counts
     those votes.  Films the user already rated are excluded and the top
-    ``n`` per user are kept.  Each rating expands to at most ``neighbours``
-    rows, so the work grows linearly with the ratings.
+    ``n`` per user are kept.
     """
-    near = top_k_similar_per_item(sims, neighbours, min_score, min_strength)
+    near = both_ways(sims, min_score, min_strength)
     per_user_item = ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("r"))
     votes = (per_user_item.join(near.select("item_id", "neighbor_id", "score"), "item_id", "inner")
              .select("user_id", F.col("neighbor_id").alias("candidate"), "score", "r"))

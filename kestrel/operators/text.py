@@ -8,20 +8,14 @@ partial count per task.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import tokens
 
 TOP_WORDS = 20
-# Heavy-hitter summary size per task: a word missing from a task's summary
-# occurs there at most (task tokens / SUMMARY_SIZE) times, so estimates
-# fall short of exact counts by at most N / SUMMARY_SIZE overall.
-SUMMARY_SIZE = 2000
+# Words that the sketch of the most frequent ones keeps track of.
+TRACKED_WORDS = 16384
 # Relative standard deviation of the distinct-token sketch.
 DISTINCT_RSD = 0.005
 
@@ -53,27 +47,12 @@ def top_words(lines: DataFrame, k: int = TOP_WORDS, keep_empty: bool = False) ->
 def approx_top_words(lines: DataFrame, k: int = TOP_WORDS, keep_empty: bool = False) -> DataFrame:
     """``word, n_est``: estimated ``k`` most frequent tokens.
 
-    Each task summarises its own tokens (an exact local count, cut to its
-    ``SUMMARY_SIZE`` most frequent words), and only the summaries are
-    shuffled and added up.  An estimate is never above the exact count and
-    falls short by at most ``N / SUMMARY_SIZE`` (N tokens), so any word more
-    frequent than the k-th by more than twice that is returned.  The
-    vocabulary itself is never shuffled.
+    Spark's frequent-items sketch tracks up to ``TRACKED_WORDS`` words per task and merges
+    the sketches.  With N tokens, an estimate is off by a few times N / ``TRACKED_WORDS`` at
+    most, and the vocabulary itself is never shuffled.
     """
-    size = SUMMARY_SIZE
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Exact counts of this task's tokens, cut to its ``size`` most frequent.
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            counts.update(batch["word"].value_counts().to_dict())
-        top = counts.most_common(size)
-        yield pd.DataFrame({"word": pd.Series([w for w, _ in top], dtype="object"),
-                            "n": pd.Series([c for _, c in top], dtype="int64")})
-
-    summaries = token_rows(lines, keep_empty).mapInPandas(summarise, "word string, n bigint")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
-    return merged.orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
+    top = token_rows(lines, keep_empty).agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n_est"))
 
 
 def approx_distinct_words(lines: DataFrame) -> DataFrame:

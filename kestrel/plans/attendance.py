@@ -15,9 +15,15 @@ from kestrel.operators import attendance as ops
 from kestrel.plans import tables
 
 
-def read_badge_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swipes with a time and a parseable day; the rest are quarantined."""
-    return tables.badge_swipes(spark, data_dir)
+def read_badge_swipes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Swipes with a time and a parseable day; the others are written aside with a reason."""
+    loaded = src.load_badge_swipes(spark, tables.table_path(data_dir, "badge_swipes"))
+    return tables.write_quarantine(loaded, quarantine_dir)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee days that began after nine o'clock, with the delay."""
+    return ops.late_arrivals(tables.badge_swipes(spark, data_dir))
 
 
 def badge_swipes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +92,9 @@ def approx_span_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_span_quantiles(tables.badge_swipes(spark, data_dir))
 
 
-def attendance_longest_break_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_longest_break_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The launcher's active report: longest break of each employee on 2 December 2026."""
-    return ops.longest_break(tables.badge_swipes(spark, data_dir))
+    return ops.longest_break(read_badge_swipes(spark, data_dir, quarantine_dir))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from kestrel import sources as src
 from kestrel.operators import approx, ratings as ops
 from kestrel.plans import tables
-from kestrel.session import keep_table, new_scratch_dir
+from kestrel.session import keep_table, new_scratch_dir, path_status
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ratings rows (user, item and rating present)."""
-    return tables.ratings(spark, data_dir)
+def read_ratings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid ratings rows (user, item and rating present); the others are written aside with a reason."""
+    loaded = src.load_ratings(spark, tables.table_path(data_dir, "ratings"))
+    return tables.write_quarantine(loaded, quarantine_dir)
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,26 +111,35 @@ def write_similarities(spark: SparkSession, data_dir: str, out_dir: str | None =
     return src.read_similarities(spark, target, fmt)
 
 
-def _kept_similarities(spark: SparkSession, ratings: DataFrame) -> DataFrame:
-    """The all-pairs table, computed once and kept in the checkpoint folder for reuse.
+def _kept_similarities(spark: SparkSession, ratings: DataFrame, table_dir: str | None = None) -> DataFrame:
+    """The all-pairs table: the one in ``table_dir`` if it was finished there, else a new one, written there.
 
-    Kept as Parquet sorted by pair inside each file, so a lookup of one
-    film's pairs reads few row groups.
+    Without ``table_dir`` it is kept in the shared checkpoint folder.  The files are
+    sorted by pair, so a lookup of one film's pairs reads few row groups.
     """
-    return keep_table(ops.item_similarity(ratings), "similarities", ["item_a", "item_b"])
+    if table_dir and path_status(spark, f"{table_dir}/_SUCCESS"):
+        return src.read_similarities(spark, table_dir)
+    sims = ops.item_similarity(ratings)
+    if not table_dir:
+        return keep_table(sims, "similarities", ["item_a", "item_b"])
+    src.write_similarities(sims, table_dir)
+    return src.read_similarities(spark, table_dir)
 
 
-def similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end run: read ratings and films, keep the all-pairs table, report film 50."""
+def similar_items_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """End-to-end run: read ratings and films, keep the all-pairs table, report film 50.
+
+    A later run with the same ``table_dir`` reads the table instead of scoring pairs again.
+    """
     ratings = tables.ratings(spark, data_dir)
-    sims = _kept_similarities(spark, ratings)
+    sims = _kept_similarities(spark, ratings, table_dir)
     return ops.similar_items(ratings, tables.films(spark, data_dir), sims=sims)
 
 
-def similar_items_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end genre-aware run for film 50 (top 5), from the kept all-pairs table."""
+def similar_items_by_genre_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """End-to-end genre-aware run for film 50 (top 5), from the kept all-pairs table in ``table_dir``."""
     ratings = tables.ratings(spark, data_dir)
-    sims = _kept_similarities(spark, ratings)
+    sims = _kept_similarities(spark, ratings, table_dir)
     return ops.similar_items_by_genre(ratings, tables.films(spark, data_dir), tables.film_genres(spark, data_dir),
                                       tables.genres(spark, data_dir), sims=sims)
 
@@ -147,7 +157,25 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_similar_items(tables.ratings(spark, data_dir), tables.films(spark, data_dir))
+    """The anchor's neighbours without scoring every pair; scoring only its own pairs is exact and costs least."""
+    return similar_items(spark, data_dir)
+
+
+def similar_items_for_user_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Films like those that the most active user rated highly."""
+    ratings = tables.ratings(spark, data_dir)
+    return ops.similar_items_for_user_history(ratings, tables.films(spark, data_dir),
+                                              _kept_similarities(spark, ratings, table_dir))
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each film."""
+    return ops.current_ratings(tables.ratings(spark, data_dir))
+
+
+def audience_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters, ratings and mean rating per age band and occupation."""
+    return ops.audience_rating_report(tables.ratings(spark, data_dir), tables.users(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -169,6 +197,15 @@ GENRE_IDS_EXPR = "list_filter([" + ", ".join(
 
 FILM_GENRES_CTE = f"fg AS (SELECT item_id, {GENRE_IDS_EXPR} AS genre_ids FROM f)"
 
+CURRENT_RATINGS_SQL = f"""WITH {RATINGS_CTE}
+SELECT user_id, item_id, rating, ts_seconds FROM r
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts_seconds DESC NULLS LAST, rating DESC) = 1"""
+
+AUDIENCE_RATING_REPORT_SQL = f"""WITH {RATINGS_CTE}, u AS (SELECT DISTINCT user_id, age, occupation FROM users)
+SELECT CAST(floor(age / 10.0) * 10 AS INTEGER) AS age_band, occupation, count(DISTINCT r.user_id) AS n_users,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM r LEFT JOIN u ON u.user_id = r.user_id GROUP BY 1, 2"""
+
 GENRE_NAMES_CTE = """gn AS (
   SELECT genre_id, max(name) AS name FROM genres
   WHERE length(name) > 0 AND genre_id IS NOT NULL AND genre_id BETWEEN 0 AND 18 GROUP BY genre_id)"""

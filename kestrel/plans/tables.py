@@ -7,9 +7,20 @@ A data folder holds one Parquet table per input, named ``<table>.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import sources as src
+from kestrel.session import new_scratch_dir
+
+
+def write_quarantine(loaded: src.Loaded, folder: str | None = None) -> DataFrame:
+    """Write the rows that a reader set aside, with their reason, and return the accepted ones.
+
+    They go to ``folder``, or to a new folder named quarantine under the shared checkpoint folder.
+    """
+    target = folder or new_scratch_dir(loaded.rows.sparkSession, "quarantine")
+    loaded.quarantine.write.mode("errorifexists").parquet(target)
+    return loaded.rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +31,10 @@ def ratings(spark: SparkSession, data_dir: str):
     return src.read_ratings(spark, table_path(data_dir, "ratings"))
 
 
+def users(spark: SparkSession, data_dir: str):
+    return src.read_users(spark, table_path(data_dir, "users"))
+
+
 def films(spark: SparkSession, data_dir: str):
     return src.read_films(spark, table_path(data_dir, "films"))
 

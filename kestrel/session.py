@@ -104,6 +104,15 @@ def keep_table_counted(df: DataFrame, label: str, sort_within: list[str] | None
     return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"] or 0)
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or, for a path that does not exist, None; in any file system Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(location):
+        return None
+    return "folder" if system.getFileStatus(location).isDirectory() else "file"
+
+
 class KeptTable:
     """A Parquet table in the shared folder that its maker may remove when it is no longer read."""
 

@@ -37,9 +37,9 @@ TEXT_SEPARATORS = {
 # The day field of the badge log: day and month unpadded (one or two
 # digits), four-digit year.
 DAY_PATTERN = "d/M/yyyy"
-DAY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Maximal runs of characters other than spaces and tabs.
 ADJACENCY_TOKEN = r"[^ \t]+"
 
@@ -107,6 +107,11 @@ def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return load_ratings(spark, path, fmt).rows
 
 
+def read_users(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Profiles of the people who rate, as stored: implausible ages and repeated rows included."""
+    return read_table(spark, path, schemas.USERS, fmt, "|")
+
+
 # ---------------------------------------------------------------- films
 
 FILM_COLUMNS = ["item_id", "title", "release_date", "video_release_date", "url"]
@@ -209,7 +214,7 @@ def read_badge_swipes(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def drop_repeated_headers(raw: DataFrame) -> DataFrame:
     """Drop header lines repeated inside the data (``empno`` equal to ``'empno'``)."""
-    return raw.filter(F.col("empno") != F.lit("empno"))
+    return raw.filter(~F.col("empno").eqNullSafe("empno"))
 
 
 def read_staff(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

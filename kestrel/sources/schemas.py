@@ -13,6 +13,14 @@ RATINGS = StructType([
     StructField("ts_seconds", LongType()),
 ])
 
+USERS = StructType([
+    StructField("user_id", LongType()),
+    StructField("age", IntegerType()),
+    StructField("gender", StringType()),
+    StructField("occupation", StringType()),
+    StructField("zip", StringType()),
+])
+
 FILMS = StructType(
     [
         StructField("item_id", LongType()),

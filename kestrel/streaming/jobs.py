@@ -26,7 +26,8 @@ from pyspark.sql.types import (DateType, DecimalType, DoubleType, LongType, Stri
                                StructType, TimestampType)
 
 from kestrel.operators import attendance, text
-from kestrel.session import new_scratch_dir
+from kestrel.plans.tables import table_path
+from kestrel.session import new_scratch_dir, path_status
 from kestrel.sources import schemas, validate_badge_swipes, validate_ratings
 from kestrel.streaming.tables import UpdatableTable, run_available, stream_parquet
 
@@ -61,10 +62,11 @@ def _run_update(aggregated: DataFrame, table: UpdatableTable, checkpoint: str) -
     run_available(query)
 
 
-def _source_folder(data_dir: str, table: str, source_dir: str | None) -> tuple[str, str | None]:
-    """Stream ``source_dir`` (all its Parquet files) or the one table file in ``data_dir``."""
-    if source_dir:
-        return source_dir, "*.parquet"
+def _source_folder(spark: SparkSession, data_dir: str, table: str, source_dir: str | None) -> tuple[str, str]:
+    """What to stream: ``source_dir``, the table's own folder, or the one file that is the table."""
+    own = table_path(data_dir, table)
+    if source_dir or path_status(spark, own) == "folder":
+        return source_dir or own, "*.parquet"
     return data_dir, f"{table}.parquet"
 
 
@@ -72,7 +74,7 @@ def streaming_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str
                                checkpoint: str | None = None, source_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Ratings per rating value, kept current as ratings stream in."""
-    folder, glob = _source_folder(data_dir, "ratings", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "ratings", source_dir)
     out, ckpt = _folders(spark, "stream-histogram", out_dir, checkpoint)
     rows = validate_ratings(stream_parquet(spark, folder, schemas.RATINGS, glob, max_files_per_trigger)).rows
     table = UpdatableTable(out, ("rating",), HISTOGRAM_SCHEMA)
@@ -84,7 +86,7 @@ def streaming_item_popularity(spark: SparkSession, data_dir: str, out_dir: str |
                               checkpoint: str | None = None, source_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ratings per film, kept current as ratings stream in."""
-    folder, glob = _source_folder(data_dir, "ratings", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "ratings", source_dir)
     out, ckpt = _folders(spark, "stream-popularity", out_dir, checkpoint)
     rows = validate_ratings(stream_parquet(spark, folder, schemas.RATINGS, glob, max_files_per_trigger)).rows
     table = UpdatableTable(out, ("item_id",), POPULARITY_SCHEMA)
@@ -96,7 +98,7 @@ def streaming_word_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
                           checkpoint: str | None = None, source_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Occurrences of every token, kept current as lines stream in."""
-    folder, glob = _source_folder(data_dir, "book_lines", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "book_lines", source_dir)
     out, ckpt = _folders(spark, "stream-words", out_dir, checkpoint)
     lines = stream_parquet(spark, folder, schemas.LINES, glob, max_files_per_trigger)
     table = UpdatableTable(out, ("word",), WORDS_SCHEMA)
@@ -108,7 +110,7 @@ def streaming_customer_spend(spark: SparkSession, data_dir: str, out_dir: str |
                              checkpoint: str | None = None, source_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Each customer's exact total, kept current as orders stream in."""
-    folder, glob = _source_folder(data_dir, "customer_orders", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "customer_orders", source_dir)
     out, ckpt = _folders(spark, "stream-spend", out_dir, checkpoint)
     orders = stream_parquet(spark, folder, schemas.CUSTOMER_ORDERS, glob, max_files_per_trigger)
     table = UpdatableTable(out, ("customer_id",), SPEND_SCHEMA)
@@ -125,7 +127,7 @@ def streaming_hourly_swipes(spark: SparkSession, data_dir: str, out_dir: str | N
     There is no watermark on purpose: a swipe however late must still be
     counted, and the state is one row per hour.
     """
-    folder, glob = _source_folder(data_dir, "badge_swipes", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "badge_swipes", source_dir)
     out, ckpt = _folders(spark, "stream-hourly", out_dir, checkpoint)
     raw = stream_parquet(spark, folder, schemas.BADGE_SWIPES, glob, max_files_per_trigger)
     rows = validate_badge_swipes(raw).rows
@@ -171,7 +173,7 @@ def streaming_attendance_daily(spark: SparkSession, data_dir: str, out_dir: str
 
     Rows without a time or a parseable day go to ``<out>/quarantine``.
     """
-    folder, glob = _source_folder(data_dir, "badge_swipes", source_dir)
+    folder, glob = _source_folder(spark, data_dir, "badge_swipes", source_dir)
     out, ckpt = _folders(spark, "stream-attendance", out_dir, checkpoint)
     raw = stream_parquet(spark, folder, schemas.BADGE_SWIPES, glob, max_files_per_trigger)
     table = UpdatableTable(f"{out}/daily", ("emp_id", "day"), DAILY_SCHEMA)

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kestrel.session import path_status
+
 BATCH_COLUMN = "batch"
 
 
@@ -54,10 +55,9 @@ class UpdatableTable:
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest version of every key's row (empty before the first batch)."""
         stored = StructType(list(self.schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-        try:
-            versions = spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
+        if path_status(spark, self.path) is None:
             return spark.createDataFrame([], self.schema)
+        versions = spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))

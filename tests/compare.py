@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["ratings", "films", "genres", "badge_swipes", "staff", "people", "customer_orders",
-          "book_lines", "hero_names", "hero_graph"]
+          "book_lines", "hero_names", "hero_graph", "users"]
 
 
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
