@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import TextSlice, text_slices
+from kestrel.llm.words import SLICE_BYTES, TextSlice, text_slices
 
 SLOT_BITS = 17
 DIMENSIONS = 16
@@ -24,6 +24,8 @@ EPOCHS = 4
 #: The sample a model learns from: texts of each language, and characters of each text.
 SAMPLE_TEXTS = 500
 SAMPLE_CHARACTERS = 20_000
+#: The sample is worked through in small pieces, as the driver does that.
+SAMPLE_SLICE_BYTES = 128 << 10
 UNKNOWN = "und"
 
 LETTERS = np.zeros(256, bool)
@@ -59,9 +61,9 @@ def _subwords(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def _logits(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+def _logits(texts: pa.Array, model: LanguageModel, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
     out = np.tile(model.bias.astype(np.float64), (len(texts), 1))
-    for part in text_slices(texts, LETTERS):
+    for part in text_slices(texts, LETTERS, slice_bytes):
         total = np.zeros((len(part.first) - 1, len(model.languages)))
         count = np.zeros(len(part.first) - 1)
         for slots, bounds in _subwords(part):
@@ -101,7 +103,7 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     """Fit the embeddings and the softmax, then calibrate them on a fifth of the texts set apart.
 
     Calibration finds the temperature at which scores are probabilities, and the score
-    under which predictions are wrong more often than right.
+    under which predictions for whole texts are wrong more often than right.
 
     Besides each whole text, random stretches of one to 20 of its words are learned,
     so that short texts are known too.
@@ -111,7 +113,7 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     rng = np.random.default_rng(seed)
     languages = tuple(sorted({language for language, _ in sample}))
     label_of = {language: i for i, language in enumerate(languages)}
-    texts, labels, apart = [], [], []
+    texts, labels, apart, whole = [], [], [], []
     for language, text in sample:
         words, held = text.split(), bool(rng.random() < 0.2)
         stretches = [text]
@@ -121,12 +123,13 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
         texts += stretches
         labels += [label_of[language]] * len(stretches)
         apart += [held] * len(stretches)
+        whole += [True] + [False] * (len(stretches) - 1)
     bags: list = []
-    for part in text_slices(pa.array(texts, pa.string()), LETTERS):
+    for part in text_slices(pa.array(texts, pa.string()), LETTERS, SAMPLE_SLICE_BYTES):
         kinds = _subwords(part)
         for i in range(len(part.first) - 1):
             slots, counts = np.unique(np.concatenate([s[b[i]:b[i + 1]] for s, b in kinds]), return_counts=True)
-            bags.append((slots, (counts / max(1, counts.sum())).astype(np.float32)))
+            bags.append((slots.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << SLOT_BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     learned = np.flatnonzero([not held and len(bag[0]) > 0 for held, bag in zip(apart, bags, strict=True)])
@@ -146,7 +149,7 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     judged = np.flatnonzero(apart)
     if not len(judged):
         return model
-    logits = _logits(pa.array([texts[i] for i in judged], pa.string()), model)
+    logits = _logits(pa.array([texts[i] for i in judged], pa.string()), model, SAMPLE_SLICE_BYTES)
     truth = np.array(labels)[judged]
 
     def loss(temperature: float) -> float:
@@ -154,7 +157,8 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
 
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
     chances = _softmax(logits / temperature)
-    order = np.argsort(chances.max(axis=1))
+    documents = np.flatnonzero(np.array(whole)[judged])
+    order = documents[np.argsort(chances[documents].max(axis=1))]
     wrong = np.cumsum(chances.argmax(axis=1)[order] != truth[order])
     doubtful = np.flatnonzero(wrong * 2 > np.arange(1, len(order) + 1))
     least = float(chances.max(axis=1)[order][doubtful[-1]]) if len(doubtful) else 0.0

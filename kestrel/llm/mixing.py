@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import hash_bucket, running_sum
+from kestrel.session import KeptTable
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET_SHARE = 1.5
@@ -78,10 +79,10 @@ def finish_times(max_repeats: int) -> Column:
                        lambda copy: (copy * F.col("source_size") + F.col("_sent")) / F.nullif("target", F.lit(0.0)))
 
 
-def closing_time(queued: DataFrame, budget: Column, max_repeats: int = MAX_REPEATS) -> Column:
+def closing_time(queued: DataFrame, budget: float, max_repeats: int = MAX_REPEATS) -> float:
     """The finish time of the last copy within the budget, all sources' copies in order of finish time.
 
-    A scalar subquery: the copies are totalled by slice of virtual time first, and
+    The copies are totalled by slice of virtual time first, and
     only a slice's copies are summed in order in one task.
     """
     copies = (queued.select("size", F.explode(finish_times(max_repeats)).alias("finish"))
@@ -90,7 +91,7 @@ def closing_time(queued: DataFrame, budget: Column, max_repeats: int = MAX_REPEA
               .groupBy("finish").agg(F.sum("size").alias("size"))
               .withColumn("_slice", F.floor(F.col("finish") * TIME_BUCKETS)))
     return (running_sum(copies, [], "_slice", ["finish"], "size", "_spent")
-            .where(F.col("_spent") <= budget).agg(F.max("finish")).scalar())
+            .where(F.col("_spent") <= budget).agg(F.max("finish")).first()[0] or 0.0)
 
 
 def mix_documents(documents: DataFrame, sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -103,13 +104,13 @@ def mix_documents(documents: DataFrame, sizes: DataFrame, weights: Sequence[floa
     list.  Documents without words are taken as often as finish times say.
     Equal rows have equal hashes and queue one behind the other; the same input gives the same mix.
     """
-    targets = source_targets(sizes, weights, budget_share, max_repeats)
-    budget = sizes.agg(F.sum("size") * float(budget_share)).scalar()
+    # One row per source; two numbers follow from it and the sizes.
+    targets = KeptTable(source_targets(sizes, weights, budget_share, max_repeats), "source-targets").read()
+    budget = (targets.agg(F.sum("source_size")).first()[0] or 0) * budget_share
     closing = closing_time(queue_positions(sizes, sizes, targets), budget, max_repeats)
     return (queue_positions(documents, sizes, targets)
-            .withColumn("_closing", closing)
-            .withColumn("copies", F.filter(finish_times(max_repeats), lambda at: at <= F.col("_closing")))
-            .drop("_sent", "_closing"))
+            .withColumn("copies", F.filter(finish_times(max_repeats), lambda at: at <= F.lit(closing)))
+            .drop("_sent"))
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
