@@ -28,8 +28,8 @@ from kestrel.session import KeptTable, new_scratch_dir
 
 SEQUENCE = 1024
 BATCH_ROWS = 512
-CACHE_WORDS = 1_000_000
-ENCODE_BYTES = 8 << 20
+CACHE_WORDS = 400_000
+ENCODE_BYTES = 4 << 20
 #: ASCII punctuation that never joins the letters before it in one token.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
