@@ -101,27 +101,33 @@ def user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: i
     ``stop`` are eligible, and the first ``max_test`` eligible rows in ``O``
     go to test (``max_test <= 0`` lifts the cap).  Everything else is base.
     """
-    numbered = rank_within_groups(ratings.select(*RATING_COLUMNS), ["user_id"], rating_order()[:1]
-                                  + rating_order()[2:])
-    eligible = numbered.filter(F.col("rn").between(F.lit(start), F.lit(stop)))
-    if max_test > 0:
-        capped = global_positions(eligible.select("_gpos", *RATING_COLUMNS), rating_order(), pos="_epos")
-        tests = capped.filter(F.col("_epos") <= F.lit(max_test)).select("_gpos")
-    else:
-        tests = eligible.select("_gpos")
-    return (numbered.join(tests.withColumn("_test", F.lit(True)), "_gpos", "left")
-            .select(*RATING_COLUMNS,
-                    F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("base")).alias("split")))
+    return holdout_sets(ratings, {"holdout": (start, stop)}, max_test).drop("set_name")
 
 
 def holdout_sets(ratings: DataFrame, sets: dict[str, tuple[int, int]] | None = None,
                  max_test: int = HOLDOUT_MAX_TEST) -> DataFrame:
-    """The holdout sets (``ua``: rows 1-10 of each user, ``ub``: 11-20) with ``set_name``."""
-    out = None
-    for name, (start, stop) in (sets or HOLDOUT_SETS).items():
-        part = user_holdout(ratings, start, stop, max_test).withColumn("set_name", F.lit(name))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The holdout sets (``ua``: rows 1-10 of each user, ``ub``: 11-20) with ``set_name``.
+
+    One numbering of each user's rows serves all sets.  Under a cap, only the
+    eligible rows are ranked again, to find each set's last test row; every
+    row is then compared with that one.
+    """
+    by_user = rank_within_groups(ratings.select(*RATING_COLUMNS), ["user_id"],
+                                 [c for i, c in enumerate(rating_order()) if i != 1]).withColumnRenamed("_gpos", "_row")
+    bounds = F.array(*[F.struct(F.lit(name).alias("set_name"), F.col("rn").between(start, stop).alias("_eligible"))
+                       for name, (start, stop) in (sets or HOLDOUT_SETS).items()])
+    rows = by_user.select(*RATING_COLUMNS, "_row", F.inline(bounds))
+    test = F.col("_eligible")
+    if max_test > 0:
+        # Structs compare field by field, nulls first, as O does; the row number tells equal rows apart.
+        place = F.struct("ts_seconds", "user_id", "item_id", "rating", "_row")
+        ranked = rank_within_groups(rows.filter("_eligible").select("set_name", place.alias("_place")), ["set_name"],
+                                    [F.col("_place").asc()])
+        # At most one row per set.
+        last = ranked.filter(F.col("rn") == max_test).select("set_name", F.col("_place").alias("_last"))
+        rows = rows.join(F.broadcast(last), "set_name", "left")
+        test = test & (F.col("_last").isNull() | (place <= F.col("_last")))
+    return rows.select(*RATING_COLUMNS, F.when(test, F.lit("test")).otherwise(F.lit("base")).alias("split"), "set_name")
 
 
 # Damping of the item and user biases: a film or user with few base rows is
