@@ -24,8 +24,8 @@ EPOCHS = 4
 #: The sample a model learns from: texts of each language, and characters of each text.
 SAMPLE_TEXTS = 500
 SAMPLE_CHARACTERS = 20_000
-#: Texts it takes, most of them wrong, to call their scores doubtful.
-DOUBTFUL_TEXTS = 10
+#: Standard errors by which wrong predictions must outnumber right ones to call their scores doubtful.
+DOUBT_ERRORS = 2.0
 #: The sample is worked through in small pieces, as the driver does that.
 SAMPLE_SLICE_BYTES = 128 << 10
 UNKNOWN = "und"
@@ -162,9 +162,9 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     documents = np.flatnonzero(np.array(whole)[judged])
     order = documents[np.argsort(chances[documents].max(axis=1))]
     wrong = np.cumsum(chances.argmax(axis=1)[order] != truth[order])
-    # Fewer texts than that prove nothing, and a score above one half is never doubtful.
+    # A narrow majority of a few texts proves nothing, and a score above one half is never doubtful.
     below = np.arange(1, len(order) + 1)
-    doubtful = np.flatnonzero((wrong * 2 > below) & (below >= DOUBTFUL_TEXTS))
+    doubtful = np.flatnonzero(wrong * 2 - below > DOUBT_ERRORS * np.sqrt(below))
     least = min(0.5, float(chances.max(axis=1)[order][doubtful[-1]])) if len(doubtful) else 0.0
     return LanguageModel(languages, model.scores, bias, temperature, least)
 
