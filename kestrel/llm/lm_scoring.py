@@ -1,9 +1,10 @@
 """Scoring documents by the difference of two language models' cross-entropies.
 
-A model of the target texts and one of all texts, matched in vocabulary, order
+A model of the target texts and one of all others, matched in vocabulary, order
 and smoothing, each give every word a loss.  The mean difference per word is
-low for documents that read like the target.  Counts of words and word pairs are
-kept by hash, so a model's size is fixed however much text it counts.
+low for documents that read like the target.  Every word and word pair of the corpus is
+counted.  The models keep those that make up a given share of all, which bounds
+their size; rarer pairs are left to the word model, and rarer words count as unseen.
 """
 
 from __future__ import annotations
@@ -17,75 +18,106 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import ALPHANUMERIC, TextSlice, run_hash, text_slices
+from kestrel.session import KeptTable
 
-WORD_SLOTS = 1 << 19
-PAIR_SLOTS = 1 << 21
-#: Weight of the word model against the pair counts, in words.
-PRIOR = 50.0
+#: The share of all words and pairs that one needs to be in the models, so there are at most 2^22 of them.
+LEAST_SHARE = 1 / (1 << 22)
+#: Weight of the word model against the pair counts, in words of the background.
+PRIOR = 1000.0
+#: Text whose words and pairs are counted in one go before Spark adds the counts up.
+COUNT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """Counts by slot, words first and pairs after them, of the target (row 0) and of all texts (row 1)."""
+    """Counts of words and pairs, by ascending hash, in the target (row 0) and in other texts (row 1)."""
 
+    ngrams: np.ndarray
     counts: np.ndarray
+    words: np.ndarray
+    vocabulary: int
 
-    @property
-    def words(self) -> np.ndarray:
-        return self.counts[:, :WORD_SLOTS].sum(axis=1)
+    def of(self, ngrams: np.ndarray) -> np.ndarray:
+        """Both counts of each n-gram, zero for those that the models lack."""
+        if not len(self.ngrams):
+            return np.zeros((2, len(ngrams)))
+        at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
+        return np.where(self.ngrams[at] == ngrams, self.counts[:, at], 0)
 
 
-def _slots(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, and for words after another one of their text their index and the pair's slot."""
+def _ngrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, and for words after another one of their text their index and the pair's hash.
+
+    Hashes of words are odd and those of pairs are even.
+    """
     hashes = part.hashes()
     before = part.runs(2)
-    pairs = run_hash(hashes, before, 2) & np.uint64(PAIR_SLOTS - 1)
-    return (hashes & np.uint64(WORD_SLOTS - 1)).astype(np.int64), before + 1, pairs.astype(np.int64) + WORD_SLOTS
+    pairs = run_hash(hashes, before, 2) & ~np.uint64(1)
+    return (hashes | np.uint64(1)).view(np.int64), before + 1, pairs.view(np.int64)
 
 
-def count_ngrams(documents: DataFrame, target: Column, text: str = "text") -> NgramCounts:
-    """Count the words and pairs of all documents, and of those where ``target`` is true."""
+def count_ngrams(documents: DataFrame, target: Column, text: str = "text",
+                 least_share: float = LEAST_SHARE) -> NgramCounts:
+    """Count the words and pairs of the documents where ``target`` is true, and of all others.
+
+    What occurs once says nothing about any other text and is left out at once; of the rest,
+    n-grams with at least ``least_share`` of all occurrences are returned.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
         for batch in batches:
             wanted = batch.column("target").to_numpy(zero_copy_only=False)
-            for part in text_slices(batch.column("text"), ALPHANUMERIC):
-                words, second, pairs = _slots(part)
+            for part in text_slices(batch.column("text"), ALPHANUMERIC, COUNT_BYTES):
+                words, second, pairs = _ngrams(part)
                 of_target = wanted[part.rows][part.text_of_word]
-                counts[1] += np.bincount(np.concatenate([words, pairs]), minlength=counts.shape[1])
-                counts[0] += np.bincount(np.concatenate([words[of_target], pairs[of_target[second]]]),
-                                         minlength=counts.shape[1])
-        seen = np.flatnonzero(counts[1])
-        for at in range(0, len(seen), 100_000):
-            some = seen[at:at + 100_000]
-            yield pa.record_batch({"slot": some.astype(np.int32), "target": counts[0][some], "all": counts[1][some]})
-
-    table = (documents.select(F.coalesce(target, F.lit(False)).alias("target"), F.col(text).alias("text"))
-             .mapInArrow(count, "slot int, target bigint, all bigint").groupBy("slot")
-             .agg(F.sum("target").cast("float").alias("target"), F.sum("all").cast("float").alias("all")).toArrow())
-    counts = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
-    counts[:, table.column("slot").to_numpy()] = [table.column(k).to_numpy() for k in ("target", "all")]
-    return NgramCounts(counts)
+                ngrams, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+                hits = np.bincount(place[np.concatenate([of_target, of_target[second]])], minlength=len(ngrams))
+                yield pa.record_batch({"ngram": ngrams, "target": hits, "all": np.bincount(place, minlength=len(ngrams))})
+
+    counted = (documents.select(F.coalesce(target, F.lit(False)).alias("target"), F.col(text).alias("text"))
+               .mapInArrow(count, "ngram bigint, target bigint, all bigint")
+               .groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).where("all > 1"))
+    table = KeptTable(counted, "ngram-counts")
+    word = F.col("ngram").bitwiseAND(F.lit(1)) == 1
+    sides = {"target": F.col("target"), "other": F.col("all") - F.col("target")}
+    total = table.read().agg(F.sum("all").alias("ngrams"), F.count_if(word).alias("vocabulary"),
+                             *(F.coalesce(F.sum(F.when(word, n)), F.lit(0)).alias(k) for k, n in sides.items())).first()
+    # No more than 1 / least_share rows can pass.
+    common = (table.read().where(F.col("all") >= least_share * (total["ngrams"] or 0))
+              .select("ngram", *(n.alias(k) for k, n in sides.items())).toArrow().sort_by("ngram"))
+    table.remove()
+    return NgramCounts(common.column("ngram").to_numpy(),
+                       np.array([common.column(k).to_numpy() for k in sides], np.float64),
+                       np.array([total[k] for k in sides]), total["vocabulary"] + 1)
 
 
 def _losses(part: TextSlice, wanted: np.ndarray, model: NgramCounts) -> np.ndarray:
-    """Per word the loss under the target model and under that of all texts, the word's own text not counted."""
-    words, second, pairs = _slots(part)
+    """Per word the loss under the target model and under that of the others, the word's own text not counted."""
+    words, second, pairs = _ngrams(part)
     text = part.text_of_word
-    width = np.int64(WORD_SLOTS + PAIR_SLOTS)
 
-    def own(slots: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        _, place, counts = np.unique(texts * width + slots, return_inverse=True, return_counts=True)
-        return counts[place]
+    def own(ngrams: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in its own text."""
+        order = np.lexsort((ngrams, texts))
+        begins = np.ones(len(order), bool)
+        begins[1:] = (np.diff(ngrams[order]) != 0) | (np.diff(texts[order]) != 0)
+        run = np.cumsum(begins) - 1
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.bincount(run)[run] if len(run) else 0
+        return counts
 
     own_words, own_pairs = own(words, text), own(pairs, text[second])
+    of_words, of_pairs = model.of(words), model.of(pairs)
     length = np.diff(part.first)[text]
     out = np.zeros((2, len(words)))
-    for k, counted in enumerate((wanted[text], np.ones(len(words), bool))):
-        seen = np.maximum(model.counts[k][words] - own_words * counted, 0)
-        chance = (seen + 1) / (np.maximum(model.words[k] - length * counted, 0) + WORD_SLOTS)
-        both = np.maximum(model.counts[k][pairs] - own_pairs * counted[second], 0)
-        chance[second] = (both + PRIOR * chance[second]) / (np.maximum(seen[second - 1], both) + PRIOR)
+    # Smoothing in proportion to a model's size: what neither model knows gets the same loss from both.
+    smoothing = np.maximum(model.words, 1) / max(1, model.words[1])
+    for k, counted in enumerate((wanted[text], ~wanted[text])):
+        prior = PRIOR * smoothing[k]
+        seen = np.maximum(of_words[k] - own_words * counted, 0)
+        size = np.maximum(model.words[k] - length * counted, 0)
+        chance = (seen + smoothing[k]) / (size + smoothing[k] * model.vocabulary)
+        both = np.maximum(of_pairs[k] - own_pairs * counted[second], 0)
+        chance[second] = (both + prior * chance[second]) / (np.maximum(seen[second - 1], both) + prior)
         out[k] = -np.log(chance)
     return out
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,25 @@ def test_target_texts_score_lower(documents):
     assert got[900] is None and got[901] is None
 
 
+def test_language_models_count_every_word_and_pair(documents):
+    texts = ["a b a b c", "a b C", "c", "", None, "once " + "b a " * 30_000]
+    rows = [*enumerate(texts), (6, "a b a b c")]
+    table = documents(rows)
+    words, pairs = Counter(), Counter()
+    for _, text in rows:
+        split = (text or "").lower().split()
+        words.update(split)
+        pairs.update(zip(split, split[1:], strict=False))
+    model = lm_scoring.count_ngrams(table, F.col("doc_id") == 0)
+    recurring = [n for n in [*words.values(), *pairs.values()] if n > 1]
+    assert sorted(model.counts.sum(axis=0)) == sorted(recurring)
+    assert model.words.tolist() == [5, sum(n for n in words.values() if n > 1) - 5] and model.vocabulary == 4
+    common = lm_scoring.count_ngrams(table, F.col("doc_id") == 0, least_share=0.1)
+    assert sorted(common.counts.sum(axis=0)) == sorted(n for n in recurring if n >= 0.1 * sum(recurring))
+    empty = lm_scoring.score_documents(table.where("false"), ["doc_id"], F.lit(True))
+    assert empty.count() == 0
+
+
 def test_preferences_share_one_prompt(spark):
     kind = "array<struct<role: string, text: string>>"
     user, good, bad = ("user", "Hi"), ("assistant", "Yes"), ("assistant", "No")
