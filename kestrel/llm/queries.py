@@ -54,8 +54,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, by the losses of two language models."""
-    good = (read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("good", F.lit(True)))
+    labelled = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    # Written first, so that Spark knows the size of the ids and shuffles no texts to join a small table.
+    good = KeptTable(labelled, "good-documents").read().withColumn("good", F.lit(True))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return lm_scoring.score_documents(documents, ["doc_id"], F.col("good"))
 
