@@ -3,24 +3,25 @@
 A model of the target texts and one of all others, matched in vocabulary, order
 and smoothing, each give every word a loss.  The mean difference per word is
 low for documents that read like the target.  Every word and word pair of the corpus is
-counted.  The models keep those that make up a given share of all, which bounds
-their size; rarer pairs are left to the word model, and rarer words count as unseen.
+counted, and all that recur are in the models.  Those that make up a given share of all are
+few and go to every task; a join brings the counts of the rarer ones to the documents that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import ALPHANUMERIC, TextSlice, run_hash, text_slices
 from kestrel.session import KeptTable
 
-#: The share of all words and pairs that one needs to be in the models, so there are at most 2^22 of them.
+#: The share of all words and pairs that makes one common, so there are at most 2^22 common ones.
 LEAST_SHARE = 1 / (1 << 22)
 #: Weight of the word model against the pair counts, in words of the background.
 PRIOR = 1000.0
@@ -30,15 +31,19 @@ COUNT_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """Counts of words and pairs, by ascending hash, in the target (row 0) and in other texts (row 1)."""
+    """Counts of words and pairs, by ascending hash, in the target (row 0) and in other texts (row 1).
+
+    ``rarer`` has the ``ngram``, ``target`` and ``other`` of those that recur but are not held here.
+    """
 
     ngrams: np.ndarray
     counts: np.ndarray
     words: np.ndarray
     vocabulary: int
+    rarer: DataFrame | None = None
 
     def of(self, ngrams: np.ndarray) -> np.ndarray:
-        """Both counts of each n-gram, zero for those that the models lack."""
+        """Both counts of each n-gram, zero for those that are not held here."""
         if not len(self.ngrams):
             return np.zeros((2, len(ngrams)))
         at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
@@ -61,7 +66,7 @@ def count_ngrams(documents: DataFrame, target: Column, text: str = "text",
     """Count the words and pairs of the documents where ``target`` is true, and of all others.
 
     What occurs once says nothing about any other text and is left out at once; of the rest,
-    n-grams with at least ``least_share`` of all occurrences are returned.
+    n-grams with at least ``least_share`` of all occurrences are held in arrays and the others in a table.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,16 +86,48 @@ def count_ngrams(documents: DataFrame, target: Column, text: str = "text",
     sides = {"target": F.col("target"), "other": F.col("all") - F.col("target")}
     total = table.read().agg(F.sum("all").alias("ngrams"), F.count_if(word).alias("vocabulary"),
                              *(F.coalesce(F.sum(F.when(word, n)), F.lit(0)).alias(k) for k, n in sides.items())).first()
+    is_common = F.col("all") >= least_share * (total["ngrams"] or 0)
+    columns = ["ngram", *(n.alias(k) for k, n in sides.items())]
     # No more than 1 / least_share rows can pass.
-    common = (table.read().where(F.col("all") >= least_share * (total["ngrams"] or 0))
-              .select("ngram", *(n.alias(k) for k, n in sides.items())).toArrow().sort_by("ngram"))
-    table.remove()
+    common = table.read().where(is_common).select(columns).toArrow().sort_by("ngram")
     return NgramCounts(common.column("ngram").to_numpy(),
                        np.array([common.column(k).to_numpy() for k in sides], np.float64),
-                       np.array([total[k] for k in sides]), total["vocabulary"] + 1)
+                       np.array([total[k] for k in sides]), total["vocabulary"] + 1,
+                       table.read().where(~is_common).select(columns))
+
+
+def _rarer_counts(documents: DataFrame, model: NgramCounts, common: Broadcast[NgramCounts]) -> DataFrame:
+    """``_key`` and, as ``_rarer``, the counts of the document's n-grams that recur but are not common.
+
+    ``documents`` has ``_key`` and ``_text``.  Documents that share a key share the counts, which does no harm:
+    an n-gram has the same counts for all.
+    """
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("_key").to_numpy()
+            for part in text_slices(batch.column("_text"), ALPHANUMERIC):
+                words, second, pairs = _ngrams(part)
+                ngrams, texts = np.concatenate([words, pairs]), np.concatenate([part.text_of_word, part.text_of_word[second]])
+                rarer = ~common.value.of(ngrams).any(axis=0)
+                ngrams, texts = ngrams[rarer], texts[rarer]
+                order = np.lexsort((ngrams, texts))
+                ngrams, texts = ngrams[order], texts[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (ngrams[1:] != ngrams[:-1]) | (texts[1:] != texts[:-1])
+                yield pa.record_batch({"_key": keys[part.rows][texts[new]], "ngram": ngrams[new]})
+
+    return (documents.select("_key", "_text").mapInArrow(look_up, "_key bigint, ngram bigint").join(model.rarer, "ngram")
+            .groupBy("_key").agg(F.collect_list(F.struct("ngram", "target", "other")).alias("_rarer")))
+
+
+def _held(rarer: pa.Array, model: NgramCounts) -> NgramCounts:
+    """The counts that came with some documents, in the form of the common ones."""
+    ngram, target, other = (x.to_numpy(zero_copy_only=False) for x in rarer.flatten().flatten())
+    ngrams, at = np.unique(ngram, return_index=True)
+    return replace(model, ngrams=ngrams, counts=np.array([target[at], other[at]], np.float64))
 
 
-def _losses(part: TextSlice, wanted: np.ndarray, model: NgramCounts) -> np.ndarray:
+def _losses(part: TextSlice, wanted: np.ndarray, model: NgramCounts, rarer: NgramCounts) -> np.ndarray:
     """Per word the loss under the target model and under that of the others, the word's own text not counted."""
     words, second, pairs = _ngrams(part)
     text = part.text_of_word
@@ -106,7 +143,7 @@ def _losses(part: TextSlice, wanted: np.ndarray, model: NgramCounts) -> np.ndarr
         return counts
 
     own_words, own_pairs = own(words, text), own(pairs, text[second])
-    of_words, of_pairs = model.of(words), model.of(pairs)
+    of_words, of_pairs = (model.of(x) + rarer.of(x) for x in (words, pairs))
     length = np.diff(part.first)[text]
     out = np.zeros((2, len(words)))
     # Smoothing in proportion to a model's size: what neither model knows gets the same loss from both.
@@ -129,7 +166,8 @@ def score_documents(documents: DataFrame, keys: list[str], target: Column, text:
     out of the counts first, so texts of the target get no credit for having been counted.  Losses and
     score are null for a text without words.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(count_ngrams(documents, target, text))
+    model = count_ngrams(documents, target, text)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rarer=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,13 +177,16 @@ def score_documents(documents: DataFrame, keys: list[str], target: Column, text:
                 filled = np.flatnonzero(n)
                 means = np.zeros((2, len(n)))
                 if len(filled):
-                    sums = np.add.reduceat(_losses(part, wanted[part.rows], shared.value), part.first[filled], axis=1)
+                    rarer = _held(batch.column("_rarer")[part.rows], shared.value)
+                    sums = np.add.reduceat(_losses(part, wanted[part.rows], shared.value, rarer), part.first[filled], axis=1)
                     means[:, filled] = sums / n[filled]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k)[part.rows] for k in keys), pa.array(n, pa.int64()),
                      *(pa.array(m, mask=n == 0) for m in means)], names=[*keys, "n_words", "target_loss", "general_loss"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(keys).schema)
-    return (documents.select(*keys, F.coalesce(target, F.lit(False)).alias("_target"), F.col(text).alias("_text"))
+    texts = documents.select(*keys, F.coalesce(target, F.lit(False)).alias("_target"), F.col(text).alias("_text"),
+                             F.xxhash64(*keys, text).alias("_key"))
+    return (texts.join(_rarer_counts(texts, model, shared), "_key", "left")
             .mapInArrow(score, f"{kinds}, n_words bigint, target_loss double, general_loss double")
             .withColumn("score", F.col("target_loss") - F.col("general_loss")))

@@ -193,6 +193,35 @@ def test_language_models_count_every_word_and_pair(documents):
     assert empty.count() == 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(documents):
+    # So many other words that a pair seen a few times is a tiny share of all.
+    rows = [(1, "a b c a b"), (2, "a b d c"), (3, "c a b e"), (4, "e d c a"), (5, "x " * 4_300_000)]
+    good, split = {1, 4}, {i: text.split() for i, text in rows}
+    counts = {side: Counter() for side in (True, False)}
+    for i, words in split.items():
+        counts[i in good].update([*words, *zip(words, words[1:], strict=False)])
+    recurring = {n for n in counts[True] | counts[False] if counts[True][n] + counts[False][n] > 1}
+    vocabulary = 1 + sum(isinstance(n, str) for n in recurring)
+    size = {side: sum(c for n, c in counts[side].items() if n in recurring and isinstance(n, str)) for side in counts}
+
+    def loss(i: int, side: bool) -> float:
+        words, smoothing, total = split[i], size[side] / size[False], 0.0
+        own = Counter([*words, *zip(words, words[1:], strict=False)]) if (i in good) == side else Counter()
+        seen = {n: counts[side][n] - own[n] if n in recurring else 0 for n in {*words, *zip(words, words[1:], strict=False)}}
+        length = len(words) if own else 0
+        for k, word in enumerate(words):
+            chance = (seen[word] + smoothing) / (max(size[side] - length, 0) + smoothing * vocabulary)
+            if k:
+                both, prior = seen[words[k - 1], word], lm_scoring.PRIOR * smoothing
+                chance = (both + prior * chance) / (max(seen[words[k - 1]], both) + prior)
+            total -= np.log(chance)
+        return total / len(words)
+
+    got = {r.doc_id: r for r in lm_scoring.score_documents(documents(rows), ["doc_id"], F.col("doc_id").isin(*good)).collect()}
+    for i in range(1, 5):
+        assert (got[i].target_loss, got[i].general_loss) == pytest.approx((loss(i, True), loss(i, False)))
+
+
 def test_preferences_share_one_prompt(spark):
     kind = "array<struct<role: string, text: string>>"
     user, good, bad = ("user", "Hi"), ("assistant", "Yes"), ("assistant", "No")
