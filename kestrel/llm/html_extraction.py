@@ -1,9 +1,8 @@
 """Main text of web pages by deducing the template of each host.
 
-A page is a sequence of tokens: where its structural elements stand.  Tokens
-that occur equally often on every page of a host form an equivalence class.
-Classes seen on enough pages nest into the host's template, and the text
-in its slots is told apart by what the slot is for and how much it holds.
+A page is a sequence of tokens: its blocks of text, each with the structural elements
+it stands in.  Tokens that recur on most pages of a host are its template.  All
+other text is the page's own, but for elements whose name says that they stand beside it.
 """
 
 from __future__ import annotations
@@ -34,8 +33,10 @@ STRUCTURE = {"html", "body", "main", "article", "section", "div", "table", "tbod
 #: Elements that begin a new block of text.
 BLOCKS = STRUCTURE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figure",
                       "figcaption", "hr", "address", "caption", "details", "summary", "fieldset", "thead", "tfoot"}
-#: Share of a host's pages that a class must be seen on to be part of the template.
+#: Share of a host's pages that a block must be seen on to be part of the template.
 SUPPORT = 0.5
+#: Pages that a host needs for repeated text to tell its template.
+LEAST_PAGES = 10
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -90,41 +91,31 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def block_token(block: Column) -> Column:
+    """What stands for a block of text: its words and the elements it stands in."""
+    return F.xxhash64(block["path"], block["text"])
+
+
 def deduce_templates(blocks: DataFrame) -> DataFrame:
-    """``host, main``: the element path that holds the main text on a host's pages.
+    """``host, template``: the tokens of the blocks that belong to a host's template, not to its pages' own text.
 
-    ``blocks`` has ``host``, ``page`` and ``blocks``.  A token is a path of elements; its occurrences
-    over the pages are summed up in one number, equal for equal vectors.  Tokens with equal vectors are a class.
-    Classes on too few pages are left to the slots.  Paths of the others nest by their
-    beginnings, and the main text is in the innermost that still holds most of it.
+    ``blocks`` has ``host`` and ``blocks``.  A block that stands in the same place with the same words on at
+    least ``SUPPORT`` of the pages is part of the template, so a host has few of them.  Hosts with fewer than
+    ``LEAST_PAGES`` pages have none.
     """
-    per_page = (blocks.select("host", "page", F.explode("blocks").alias("b"))
-                .groupBy("host", "page", "b.path").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("b.text")).alias("chars")))
-    # A path also occurs wherever one inside it does.
-    parts = F.split("path", "/")
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
-    tokens = (per_page.select("host", "page", "n", "chars", F.explode(prefixes).alias("path"))
-              .groupBy("host", "page", "path").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
-              .groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"),
-                                           F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")))
-    hosts = blocks.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"),
-                                       F.sum(F.aggregate("blocks", F.lit(0).cast("bigint"),
-                                                         lambda total, b: total + F.length(b["text"]))).alias("all_chars"))
-    # The outermost path of a class stands for it; the innermost is its slot.
-    classes = (tokens.groupBy("host", "pages", "vector")
-               .agg(F.max(F.struct(F.size(F.split("path", "/")).alias("depth"), "chars", "path")).alias("slot")))
-    return (classes.join(hosts, "host")
-            .where((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("slot.chars") > 0.5 * F.col("all_chars")))
-            .groupBy("host").agg(F.max("slot").alias("slot")).select("host", F.col("slot.path").alias("main")))
+    hosts = blocks.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages")).where(F.col("all_pages") >= LEAST_PAGES)
+    tokens = (blocks.select("host", F.explode(F.array_distinct(F.transform("blocks", block_token))).alias("token"))
+              .groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1"))
+    return (tokens.join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+            .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def extract_text(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``page``, ``url`` and the main ``text`` of every page, one line per block.
 
     White space within a block becomes one space and character references are decoded.
-    Where a host has a template, the text comes from its main slot; a page
-    without that slot, or whose host has no template, gives all text that is not beside the main text.
-    A null page is empty.
+    All text that is neither beside the main text nor in the host's template is kept.  A page
+    that has nothing but the template's text keeps that.  A null page is empty.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
@@ -137,8 +128,8 @@ def extract_text(pages: DataFrame, page: str = "page_id", url: str = "url", html
     blocks = (pages.select(F.col(page).alias("page"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"),
                            F.col(html).alias("html"))
               .mapInArrow(parse, f"page {kind}, url string, host string, blocks array<struct<path: string, text: string>>"))
-    inside = F.filter("blocks", lambda b: F.startswith(F.concat(b["path"], F.lit("/")), F.concat("main", F.lit("/"))))
-    chosen = F.when(F.coalesce(F.size(inside), F.lit(0)) > 0, inside).otherwise(F.col("blocks"))
+    own = F.filter("blocks", lambda b: ~F.array_contains("template", block_token(b)))
+    chosen = F.when(F.col("template").isNotNull() & (F.size(own) > 0), own).otherwise(F.col("blocks"))
     # Written first: its size then tells whether the pages can stay where they are.
     templates = KeptTable(deduce_templates(blocks), "page-templates").read()
     return (blocks.join(templates, "host", "left")

@@ -126,6 +126,21 @@ def test_page_text(spark):
     assert [got[i] for i in range(10, 15)] == ["", "", "plain 1 < 2 text", "cut", ""]
 
 
+def test_page_text_keeps_all_but_the_template(spark):
+    # Made-up hosts: a heading outside the content, two sections, and paragraphs beside a large table.
+    # All pages of the first repeat a notice inside the article.
+    kinds = {"a": ("<article><h1>Title {0}</h1><div class='content'><p>Long text of page {0}</p><p>Ask us for more</p></div></article>",
+                   "Title {0}\nLong text of page {0}"),
+             "b": ("<section class='one'><p>The first and longer part {0}</p></section><section class='two'><p>The second {0}</p></section>",
+                   "The first and longer part {0}\nThe second {0}"),
+             "c": ("<div><p>Before {0}</p><table><tr><td>Many cells of numbers {0}</td></tr></table><p>After {0}</p></div>",
+                   "Before {0}\nMany cells of numbers {0}\nAfter {0}")}
+    pages = [(f"{k}{i}", f"http://{k}.example/{i}", html.format(i)) for k, (html, _) in kinds.items() for i in range(12)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(
+        spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    assert got == {f"{k}{i}": text.format(i) for k, (_, text) in kinds.items() for i in range(12)}
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return token_files.default_tokenizer()
