@@ -10,6 +10,7 @@ stand two masks: which ids are real, and which end a document.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,21 +41,28 @@ class WordIds:
     For tokenizers that drop white space, ignore case and split letters from
     punctuation, so that a word's stem in lower case and the marks after it can
     be encoded apart.  ASCII letters need no normalising and go straight to the model.
+    Words are encoded whole if they hold an added token, which is matched before case is ignored,
+    or if their stem ends in another letter, which normalising may turn into a letter and a mark.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._stems: dict[str, bytes] = {}
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)", re.I)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __getitem__(self, word: str) -> bytes:
+        if self._added.search(word):
+            return self._encode(word, plain=False)
         stem = word.rstrip(MARKS)
-        if stem and stem[-1].isalpha():
-            return self._encode(stem) + (self._encode(word[len(stem):]) if len(stem) < len(word) else b"")
-        return self._encode(word)
+        if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalpha():
+            return self._encode(stem, stem.isascii()) + self._encode(word[len(stem):], plain=True)
+        return self._encode(word, word.isascii())
 
-    def _encode(self, stem: str) -> bytes:
-        if plain := stem.isascii():
+    def _encode(self, stem: str, plain: bool) -> bytes:
+        """The ids of a part that stands alone; ``plain`` if it is ASCII without an added token."""
+        if plain:
             stem = stem.lower()
         ids = self._stems.get(stem)
         if ids is None:

@@ -149,6 +149,8 @@ def tokenizer():
 def test_token_files_round_trip(documents, tokenizer):
     from tokenizers import Tokenizer
     rows = [(i, _text(i, i * 40)) for i in range(40)] + [(60, "Ü'S it's İstanbul ΣΑΣ éa (x) don't!? 12a “q”& 日本 a b")] + ODD
+    # Made-up texts with the tokenizer's own markers in them, and letters that normalising turns into two characters.
+    rows += [(61, "a <|endoftext|> b x<|endoftext|>."), (62, "<|ENDOFTEXT|>y <|endoftext|>"), (63, "Aİ, bİ. שׁ, é, Don't, x-É'S.")]
     table, plain = documents(rows), Tokenizer.from_file(tokenizer)
     folder = token_files.token_folder(table)
     written = token_files.write_token_files(table, "doc_id", tokenizer, 1, folder)
