@@ -141,8 +141,8 @@ def _salted_sides(rows: DataFrame, values: list[str], heavy: DataFrame) -> tuple
     return a, b
 
 
-def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
-    """``item_a, item_b, score, strength`` for every co-rated pair of films.
+def pair_sums(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
+    """``item_a, item_b, sxy, sxx, syy, strength`` for every co-rated pair of films.
 
     Ratings are first reduced to one row per user and film
     (:func:`user_item_sums`), then self-joined on ``user_id`` (and a salt
@@ -155,8 +155,65 @@ def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> D
     a, b = _salted_sides(user_item_sums(ratings), ["c", "s", "q"], heavy_users(ratings, pairs_per_key))
     on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
           & (F.col("item_a") < F.col("item_b")))
-    pairs = a.join(b.hint("merge"), on, "inner")
-    return _scored(pairs.groupBy("item_a", "item_b").agg(*_factored_sums()), "item_a", "item_b")
+    return a.join(b.hint("merge"), on, "inner").groupBy("item_a", "item_b").agg(*_factored_sums())
+
+
+def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
+    """``item_a, item_b, score, strength`` for every co-rated pair of films, from their :func:`pair_sums`."""
+    return _scored(pair_sums(ratings, pairs_per_key), "item_a", "item_b")
+
+
+def added_pair_sums(ratings: DataFrame, is_new: Column, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
+    """What the rows where ``is_new`` is true add to the :func:`pair_sums` of the other rows.
+
+    Has a row only for pairs that gain strength.  Only the users of new rows take part, and of
+    each of them only the films of new rows meet the others, so the work follows the new rows
+    and not the history.  A new row of film ``x`` meets all rows of films above ``x`` but only
+    the old rows of films below: two new rows meet once.
+    """
+    flagged = ratings.select("user_id", "item_id", "rating", F.coalesce(is_new, F.lit(False)).alias("is_new"))
+    touched = flagged.where("is_new").select("user_id").distinct()
+    rows = flagged.join(touched, "user_id", "left_semi")
+    one, rating, square = F.lit(1), F.col("rating"), F.col("rating") * F.col("rating")
+    sums = rows.groupBy("user_id", "item_id").agg(*[
+        F.coalesce(F.sum(F.when(F.col("is_new") == flag, value)), F.lit(0)).alias(f"{name}{side}")
+        for side, flag in (("new", True), ("old", False)) for name, value in (("c", one), ("s", rating), ("q", square))])
+    a, b = _salted_sides(sums, ["cnew", "snew", "qnew", "cold", "sold", "qold"], heavy_users(rows, pairs_per_key))
+    up = F.col("item_a") < F.col("item_b")
+
+    def met(name: str) -> Column:
+        return F.col(f"{name}old_b") + F.when(up, F.col(f"{name}new_b")).otherwise(F.lit(0))
+
+    on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
+          & (F.col("item_a") != F.col("item_b")))
+    pairs = a.where("cnew_a > 0").join(b.hint("merge"), on, "inner").select(
+        F.least("item_a", "item_b").alias("low"), F.greatest("item_a", "item_b").alias("high"),
+        (F.col("snew_a") * met("s")).alias("xy"), (F.col("qnew_a") * met("c")).alias("q_a"),
+        (F.col("cnew_a") * met("q")).alias("q_b"), (F.col("cnew_a") * met("c")).alias("n"), up.alias("up"))
+    return (pairs.where("n > 0").groupBy(F.col("low").alias("item_a"), F.col("high").alias("item_b"))
+            .agg(F.sum("xy").alias("sxy"), F.sum(F.when(F.col("up"), F.col("q_a")).otherwise(F.col("q_b"))).alias("sxx"),
+                 F.sum(F.when(F.col("up"), F.col("q_b")).otherwise(F.col("q_a"))).alias("syy"), F.sum("n").alias("strength")))
+
+
+def joined_pair_sums(saved: DataFrame, added: DataFrame) -> DataFrame:
+    """The :func:`pair_sums` of two disjoint sets of co-rating row pairs together."""
+    sums = ["sxy", "sxx", "syy", "strength"]
+    both = saved.select("item_a", "item_b", *sums).unionByName(added.select("item_a", "item_b", *sums))
+    return both.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def changed_similarities(saved: DataFrame, added: DataFrame) -> DataFrame:
+    """``item_a, item_b, old_score, old_strength, score, strength`` of every pair in ``added``.
+
+    Old values come from the ``saved`` pair sums: null and 0 for a pair that is not there.
+    """
+    old = saved.select("item_a", "item_b", *[F.col(c).alias(f"_{c}") for c in ("sxy", "sxx", "syy", "strength")])
+    total = {c: F.coalesce(f"_{c}", F.lit(0)) + F.col(c) for c in ("sxy", "sxx", "syy", "strength")}
+    return added.join(old, ["item_a", "item_b"], "left").select(
+        "item_a", "item_b", cosine_score(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("old_score"),
+        F.coalesce("_strength", F.lit(0)).cast("long").alias("old_strength"),
+        cosine_score(total["sxy"], total["sxx"], total["syy"]).alias("score"),
+        total["strength"].cast("long").alias("strength"))
 
 
 def _rank_order(score: str = "score", strength: str = "strength", neighbour: str = "item_id") -> list[Column]:
@@ -387,21 +444,41 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
             .select("user_id", "item_id", "latest.rating", "latest.ts_seconds"))
 
 
+def audiences(users: DataFrame) -> DataFrame:
+    """``user_id, age_band, occupation``, one row per profile; an age band covers ten years."""
+    return (users.groupBy("user_id").agg(F.max(F.struct("age", "occupation")).alias("p"))
+            .select("user_id", (F.floor(F.col("p.age") / 10) * 10).cast("int").alias("age_band"), "p.occupation"))
+
+
 def audience_rating_report(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """``age_band, occupation, n_users, n_ratings, mean_rating`` per ten years of age and occupation.
 
     Users without a profile, or with nulls in it, form groups of their own.  Ratings are
     summed up per user before profiles are joined.
     """
-    profiles = (users.groupBy("user_id").agg(F.max(F.struct("age", "occupation")).alias("p"))
-                .select("user_id", (F.floor(F.col("p.age") / 10) * 10).cast("int").alias("age_band"), "p.occupation"))
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    return (per_user.join(profiles, "user_id", "left").groupBy("age_band", "occupation")
+    return (per_user.join(audiences(users), "user_id", "left").groupBy("age_band", "occupation")
             .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
             .select("age_band", "occupation", "n_users", "n_ratings",
                     (F.col("total") / F.col("n_ratings")).alias("mean_rating")))
 
 
+def top_films_by_audience(ratings: DataFrame, users: DataFrame, films: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``age_band, occupation, rank, item_id, title, n_ratings``: each audience's ``k`` most rated films.
+
+    Audiences are those of :func:`audience_rating_report`; the smaller ``item_id`` wins a tie.
+    Ranking for at most ``k`` lets every task drop what can't be among the first ``k`` before
+    the shuffle, so the largest audience reaches its task as a few rows from each other task.
+    """
+    audience = ["age_band", "occupation"]
+    counts = (ratings.select("user_id", "item_id").join(audiences(users), "user_id", "left")
+              .groupBy(*audience, "item_id").agg(F.count(F.lit(1)).alias("n_ratings")))
+    order = Window.partitionBy(*audience).orderBy(F.col("n_ratings").desc(), "item_id")
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (top.join(films.select("item_id", "title"), "item_id", "left")
+            .select(*audience, F.col("rank").cast("int"), "item_id", "title", "n_ratings"))
+
+
 # Films recommended per user.
 REC_PER_USER = 10
 

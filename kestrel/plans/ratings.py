@@ -8,13 +8,15 @@ them on DuckDB and compares.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import sources as src
 from kestrel.operators import approx, ratings as ops
 from kestrel.plans import tables
-from kestrel.session import keep_table, new_scratch_dir, path_status
+from kestrel.session import keep_table, new_scratch_dir
 
 
 def read_ratings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -112,18 +114,38 @@ def write_similarities(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _kept_similarities(spark: SparkSession, ratings: DataFrame, table_dir: str | None = None) -> DataFrame:
-    """The all-pairs table: the one in ``table_dir`` if it was finished there, else a new one, written there.
+    """The all-pairs table of exactly these ratings: the one saved in ``table_dir``, else a new one, saved there.
 
     Without ``table_dir`` it is kept in the shared checkpoint folder.  The files are
     sorted by pair, so a lookup of one film's pairs reads few row groups.
     """
-    if table_dir and path_status(spark, f"{table_dir}/_SUCCESS"):
-        return src.read_similarities(spark, table_dir)
-    sims = ops.item_similarity(ratings)
     if not table_dir:
-        return keep_table(sims, "similarities", ["item_a", "item_b"])
-    src.write_similarities(sims, table_dir)
-    return src.read_similarities(spark, table_dir)
+        return keep_table(ops.item_similarity(ratings), "similarities", ["item_a", "item_b"])
+    store, mark = src.SimilarityStore(spark, table_dir), src.ratings_marks(ratings, every=F.lit(True))["every"]
+    return store.get(mark, lambda: ops.pair_sums(ratings))
+
+
+#: Ratings from this moment on are the newest ones, which the refresh adds to the saved table.
+REFRESH_SINCE = dt.datetime(2026, 12, 1, tzinfo=dt.UTC)
+
+
+def similarity_refresh_job(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                           since: dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Add the ratings from ``since`` on to the saved pair table and report the pairs they changed.
+
+    The table of the older ratings is read from ``table_dir`` (made there if it is missing), the
+    new rows' pairs are added to its sums, and the table of all ratings is left beside it for the
+    other similarity jobs, which find it by the ratings they read.  A repeated run reuses both.
+    ``since`` must name its time zone.
+    """
+    ratings = tables.ratings(spark, data_dir)
+    is_new = F.coalesce(F.col("ts_seconds") >= F.lit(int(since.timestamp())), F.lit(False))
+    store = src.SimilarityStore(spark, table_dir or new_scratch_dir(spark, "similarities"))
+    marks = src.ratings_marks(ratings, old=~is_new, every=F.lit(True))
+    saved = store.get(marks["old"], lambda: ops.pair_sums(ratings.where(~is_new)))
+    added = keep_table(ops.added_pair_sums(ratings, is_new), "added-pairs")
+    store.get(marks["every"], lambda: ops.joined_pair_sums(saved, added))
+    return ops.changed_similarities(saved, added)
 
 
 def similar_items_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -178,6 +200,12 @@ def audience_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.audience_rating_report(tables.ratings(spark, data_dir), tables.users(spark, data_dir))
 
 
+def top_films_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most rated films of every age band and occupation."""
+    return ops.top_films_by_audience(tables.ratings(spark, data_dir), tables.users(spark, data_dir),
+                                     tables.films(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RATINGS_CTE = """r AS (
@@ -206,6 +234,13 @@ SELECT CAST(floor(age / 10.0) * 10 AS INTEGER) AS age_band, occupation, count(DI
        count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM r LEFT JOIN u ON u.user_id = r.user_id GROUP BY 1, 2"""
 
+TOP_FILMS_BY_AUDIENCE_SQL = f"""WITH {RATINGS_CTE}, {FILMS_CTE}, u AS (SELECT DISTINCT user_id, age, occupation FROM users),
+c AS (SELECT CAST(floor(age / 10.0) * 10 AS INTEGER) AS age_band, occupation, r.item_id, count(*) AS n_ratings
+      FROM r LEFT JOIN u ON u.user_id = r.user_id GROUP BY 1, 2, 3),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY age_band, occupation ORDER BY n_ratings DESC, item_id) AS INTEGER) AS rank
+      FROM c)
+SELECT age_band, occupation, rank, item_id, f.title, n_ratings FROM k LEFT JOIN f USING (item_id) WHERE rank <= 10"""
+
 GENRE_NAMES_CTE = """gn AS (
   SELECT genre_id, max(name) AS name FROM genres
   WHERE length(name) > 0 AND genre_id IS NOT NULL AND genre_id BETWEEN 0 AND 18 GROUP BY genre_id)"""
@@ -304,6 +339,15 @@ SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts_seconds / 8640
        count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
 FROM r WHERE ts_seconds IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
+SIMILARITY_REFRESH_JOB_SQL = f"""WITH {RATINGS_CTE}, {SIMILARITY_CTE},
+old AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS old_strength,
+               CASE WHEN sum(a.rating * a.rating) * sum(b.rating * b.rating) = 0 THEN 0.0
+                    ELSE sum(a.rating * b.rating) / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating))) END AS old_score
+        FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id < b.item_id
+        WHERE coalesce(greatest(a.ts_seconds, b.ts_seconds), 0) < epoch(TIMESTAMP '2026-12-01') GROUP BY 1, 2)
+SELECT item_a, item_b, old_score, coalesce(old_strength, 0) AS old_strength, score, strength
+FROM sims LEFT JOIN old USING (item_a, item_b) WHERE strength <> coalesce(old_strength, 0)"""
+
 WRITE_SIMILARITIES_SQL = ITEM_SIMILARITY_SQL + " ORDER BY item_a, item_b"
 
 SIMILAR_ITEMS_JOB_SQL = SIMILAR_ITEMS_SQL

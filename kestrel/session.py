@@ -128,3 +128,10 @@ class KeptTable:
         """Delete this table's own folder, through the file system that holds it."""
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a path pattern whose write was committed, in name order; in any file system Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
