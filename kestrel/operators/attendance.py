@@ -36,6 +36,9 @@ COHORT_DESIGNATION = "PT"
 COHORT_START = dt.date(2026, 12, 15)
 COHORT_END = dt.date(2026, 12, 20)
 
+# Length of the slots in which a day's headcount is swept.
+SLOT_MS = 3_600_000
+
 DAILY_COLUMNS = ["emp_id", "day", "swipes", "span_minutes", "inside_minutes", "longest_break_minutes"]
 
 
@@ -238,3 +241,33 @@ def late_arrivals(swipes: DataFrame, start: dt.time = WORK_START) -> DataFrame:
              .filter(F.col("first_ts_ms") > begin))
     return _with_names(first, swipes).select(
         "emp_id", "name", "day", "first_ts_ms", F.floor((F.col("first_ts_ms") - begin) / 60_000).alias("delay_minutes"))
+
+
+def peak_headcount_daily(swipes: DataFrame) -> DataFrame:
+    """``day, n_present, peak, peak_ts_ms``: the most employees inside at one moment of each day, and when.
+
+    An employee is inside from the 1st swipe up to the 2nd, from the 3rd up to the 4th and so on;
+    an odd last swipe opens nothing.  ``peak_ts_ms`` is the first moment with that many inside,
+    null when nobody ever was.
+
+    The swipes of a day are merged to one row per moment with the change it brings.  A day is
+    swept in slots of an hour, each by itself; what was inside before a slot comes from the slots'
+    totals, of which a day has a few dozen.
+    """
+    own = Window.partitionBy("emp_id", "day").orderBy("ts_ms")
+    turn = F.row_number().over(own)
+    change = F.when(turn % 2 == 0, F.lit(-1)).when(F.lead("ts_ms").over(own).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    moments = (swipes.select("emp_id", "day", "ts_ms")
+               .select("day", "ts_ms", change.alias("change"), (turn == 1).cast("int").alias("first"))
+               .groupBy("day", F.floor(F.col("ts_ms") / SLOT_MS).alias("slot"), "ts_ms")
+               .agg(F.sum("change").alias("change"), F.sum("first").alias("present")))
+    inside = F.sum("change").over(Window.partitionBy("day", "slot").orderBy("ts_ms"))
+    slots = (moments.withColumn("inside", inside).groupBy("day", "slot")
+             .agg(F.sum("change").alias("change"), F.sum("present").alias("present"),
+                  F.max(F.struct("inside", (-F.col("ts_ms")).alias("earlier"))).alias("top")))
+    before = F.sum("change").over(Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    most = F.struct((F.coalesce(before, F.lit(0)) + F.col("top.inside")).alias("inside"), F.col("top.earlier").alias("earlier"))
+    return (slots.withColumn("most", most).groupBy("day")
+            .agg(F.sum("present").alias("n_present"), F.max("most").alias("most"))
+            .select("day", "n_present", F.col("most.inside").alias("peak"),
+                    F.when(F.col("most.inside") > 0, -F.col("most.earlier")).alias("peak_ts_ms")))

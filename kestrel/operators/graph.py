@@ -22,10 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.components import connected_components
-from kestrel.session import keep_table, keep_table_counted
+from kestrel.session import keep_table, keep_table_counted, keep_table_observed
 
 TOP_NODES = 10
 START_NODE = 1
+# Share of a node's influence that it passes on along its links.
+DAMPING = 0.85
+# The ranking is done when no node's value changes by more than this share between two writes.
+INFLUENCE_CHANGE = 1e-4
+# Rounds of the ranking that are planned, run and written together.
+ROUNDS_PER_WRITE = 4
 
 
 def node_degree(adjacency: DataFrame) -> DataFrame:
@@ -105,3 +111,51 @@ def hero_components(adjacency: DataFrame) -> DataFrame:
              .unionByName(adjacency.select(F.explode("neighbors").alias("node_id"))).distinct())
     return (nodes.join(groups, F.col("node_id") == F.col("node"), "left")
             .select("node_id", F.coalesce("component", "node_id").alias("component")))
+
+
+def hero_influence(adjacency: DataFrame, names: DataFrame, damping: float = DAMPING,
+                   change: float = INFLUENCE_CHANGE) -> DataFrame:
+    """``node_id, name, influence``: a node counts for more when nodes that count for much list it.
+
+    Each neighbour entry is a link, repeats and self-links included.  A node spreads
+    ``damping`` of its influence evenly over its links (over all nodes if it has none), all
+    nodes share the rest evenly, and influence adds up to 1.
+
+    What nodes without links spread reaches all nodes alike, so it only scales the result: the
+    rounds compute ``value = 1 + damping * sum(value of u / links of u)`` and the values are
+    divided by their sum at the end.  Between writes they are scaled so that the sum of what
+    nodes get equals what they spread, which leaves only the differences between nodes to settle.  Links into one node are
+    summed up in each task before the shuffle, so a hub costs one row per task.
+    """
+    entries = adjacency.select(F.col("node_id").alias("src"), F.explode("neighbors").alias("dst"))
+    degree = node_degree(adjacency).select(F.col("node_id").alias("src"), "degree")
+    links = keep_table(entries.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(degree, "src")
+                       .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("degree")).alias("weight")), "weighted-links")
+
+    def passed_on(values: DataFrame) -> DataFrame:
+        """The values some rounds later.  Nodes that nobody lists have the value 1 and no row."""
+        for _ in range(ROUNDS_PER_WRITE):
+            value = 1 + F.sum(F.col("weight") * F.coalesce("value", F.lit(1.0)))
+            values = links.join(values, "src", "left").groupBy("dst").agg(value.alias("value")).withColumnRenamed("dst", "src")
+        return values
+
+    listed = links.select(F.col("dst").alias("src")).distinct()
+    values, seen = keep_table_observed(passed_on(listed.withColumn("value", F.lit(0.0))), "influence", total=F.sum("value"))
+    own = seen["total"] or 0.0
+    changed, scale = float(own > 0), 1.0
+    while changed > change:
+        before = values.withColumn("value", F.col("value") * F.lit(scale))
+        following = passed_on(before).join(before.withColumnRenamed("value", "before"), "src")
+        values, seen = keep_table_observed(following, "influence", total=F.sum("value"), before=F.sum("before"),
+                                           changed=F.max(F.abs(F.col("value") / F.col("before") - 1)))
+        values, changed = values.drop("before"), seen["changed"]
+        # All values are off by much the same share.  ``own`` came without any start values; the rest of the
+        # total is in proportion to them, and this scale makes it just what the scaled values would give again.
+        rest = (seen["total"] - own) * own / (own + seen["before"] - seen["total"])
+        scale = (own + rest) / seen["total"]
+    nodes = adjacency.select("node_id").unionByName(entries.select(F.col("dst").alias("node_id"))).distinct()
+    valued, seen = keep_table_observed(
+        nodes.join(values.withColumnRenamed("src", "node_id"), "node_id", "left")
+        .select("node_id", F.coalesce("value", F.lit(1.0)).alias("value")), "influence-of-nodes", total=F.sum("value"))
+    return (valued.join(names, "node_id", "left")
+            .select("node_id", "name", (F.col("value") / F.lit(seen["total"])).alias("influence")))

@@ -97,6 +97,11 @@ def attendance_longest_break_job(spark: SparkSession, data_dir: str, quarantine_
     return ops.longest_break(read_badge_swipes(spark, data_dir, quarantine_dir))
 
 
+def peak_headcount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most employees inside at one moment of each day, and when."""
+    return ops.peak_headcount_daily(tables.badge_swipes(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SWIPES_CTE = r"""s AS (
@@ -193,3 +198,14 @@ WEEKLY_INSIDE_TIME_SQL = f"""WITH {SWIPES_CTE}, {DAILY_CTE}
 SELECT emp_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS days_present,
        sum(swipes) AS swipes, sum(span_minutes) AS span_minutes, sum(inside_minutes) AS inside_minutes
 FROM d GROUP BY 1, 2"""
+
+PEAK_HEADCOUNT_DAILY_SQL = f"""WITH {SWIPES_CTE},
+o AS (SELECT emp_id, day, ts_ms, row_number() OVER w AS rn, lead(ts_ms) OVER w AS until
+      FROM s WINDOW w AS (PARTITION BY emp_id, day ORDER BY ts_ms)),
+stays AS (SELECT * FROM o WHERE rn % 2 = 1 AND until > ts_ms),
+counts AS (SELECT a.day, a.ts_ms, count(*) AS inside
+           FROM (SELECT DISTINCT day, ts_ms FROM stays) a JOIN stays b ON b.day = a.day AND b.ts_ms <= a.ts_ms AND b.until > a.ts_ms
+           GROUP BY 1, 2),
+best AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY day ORDER BY inside DESC, ts_ms) = 1)
+SELECT d.day, d.n_present, coalesce(best.inside, 0) AS peak, best.ts_ms AS peak_ts_ms
+FROM (SELECT day, count(DISTINCT emp_id) AS n_present FROM s GROUP BY day) d LEFT JOIN best USING (day)"""

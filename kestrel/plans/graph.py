@@ -45,6 +45,11 @@ def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hero_components(tables.hero_graph(spark, data_dir))
 
 
+def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All heroes with their influence: the more, the more influential heroes list them."""
+    return ops.hero_influence(tables.hero_graph(spark, data_dir), tables.hero_names(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ADJACENCY_CTE = r"""adj AS (

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
@@ -104,6 +104,14 @@ def keep_table_counted(df: DataFrame, label: str, sort_within: list[str] | None
     return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"] or 0)
 
 
+def keep_table_observed(df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`keep_table`, also returning aggregates of the rows, measured during the write itself."""
+    path = new_scratch_dir(df.sparkSession, label)
+    observation = Observation(label)
+    df.observe(observation, *[c.alias(name) for name, c in measures.items()]).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
 def path_status(spark: SparkSession, path: str) -> str | None:
     """``"folder"``, ``"file"`` or, for a path that does not exist, None; in any file system Spark reads."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
