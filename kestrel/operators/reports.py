@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import like_regex
+from kestrel.operators.running import running_sum
+from kestrel.operators.splits import global_positions
 
 # Default parameters of the staff and people reports.
 DESIGNATION = "CLERK"
@@ -21,6 +23,8 @@ NAME_PATTERN = "A%S"
 NTH = 2
 AGE_LO = 13
 AGE_HI = 19
+# Customers whose running spend is summed up in one task.
+RANKS_PER_BLOCK = 100_000
 
 STAFF_COLUMNS = ["empno", "ename", "sal", "dept", "machine"]
 
@@ -99,6 +103,21 @@ def customer_spend(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("total").asc_nulls_first(), "customer_id"))
 
 
+def spend_concentration(spend: DataFrame) -> DataFrame:
+    """``rank, customer_id, total, running_share`` of the customers with a total, biggest first.
+
+    ``spend`` is :func:`customer_spend`.  ``running_share`` is the exact sum of the totals up to this
+    rank over the sum of all, null when that is 0; refunds can lift it above 1 on the way.  Customers
+    are range-sorted, and each block of ranks is summed up by itself: no task sees them all.
+    """
+    ranked = global_positions(spend.where("total IS NOT NULL"), [F.col("total").desc(), F.col("customer_id").asc()], pos="rank")
+    everything = ranked.agg(F.sum("total")).first()[0]
+    blocks = ranked.withColumn("block", F.floor((F.col("rank") - 1) / RANKS_PER_BLOCK))
+    share = F.col("running").cast("double") / F.lit(float(everything)) if everything else F.lit(None).cast("double")
+    return (running_sum(blocks, [], "block", ["rank"], "total", "running")
+            .select("rank", "customer_id", "total", share.alias("running_share")).orderBy("rank"))
+
+
 def department_salary_stats(staff: DataFrame) -> DataFrame:
     """``dept, n_staff, avg_sal, min_sal, max_sal`` per department as stored."""
     return staff.groupBy("dept").agg(

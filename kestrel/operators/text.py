@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import tokens
+from kestrel.session import keep_table_observed
 
 TOP_WORDS = 20
 # Words that the sketch of the most frequent ones keeps track of.
@@ -64,3 +65,25 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
     return token_rows(lines, True).agg(
         F.count(F.lit(1)).alias("n_tokens"),
         F.approx_count_distinct("word", DISTINCT_RSD).alias("distinct_est"))
+
+
+def word_associations(lines: DataFrame) -> DataFrame:
+    """``first_word, second_word, n, lift`` of the pairs of neighbouring words that chance doesn't explain.
+
+    Pairs are consecutive non-empty tokens of one line.  ``lift`` is how many times more often the
+    pair occurs than if its words met at random, given how often they begin and end a pair; only
+    pairs with a lift above 1 are returned.  The pairs are counted once, and both words'
+    counts are sums over that much smaller table.
+    """
+    words = lines.select(tokens(F.col("value"), keep_empty=False).alias("words")).where(F.size("words") > 1)
+    pair = F.explode(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first_word"),
+                                  F.slice("words", 2, F.size("words") - 1).alias("second_word")))
+    counted = words.select(pair.alias("pair")).groupBy("pair.first_word", "pair.second_word").agg(F.count(F.lit(1)).alias("n"))
+    pairs, seen = keep_table_observed(counted, "word-pairs", total=F.sum("n"))
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("f"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("s"))
+    # Whole numbers decide, so that a lift of exactly 1 is never rounded up.
+    met, expected = (F.col("n").cast("decimal(18,0)") * F.lit(seen["total"] or 0).cast("decimal(18,0)"),
+                     F.col("f").cast("decimal(18,0)") * F.col("s").cast("decimal(18,0)"))
+    return (pairs.join(firsts, "first_word").join(seconds, "second_word").where(met > expected)
+            .select("first_word", "second_word", "n", (met.cast("double") / expected.cast("double")).alias("lift")))

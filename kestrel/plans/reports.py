@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import reports as ops
+from kestrel.operators import hierarchy, reports as ops
 from kestrel.plans import tables
 
 
@@ -78,6 +78,16 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(spark, data_dir)
 
 
+def org_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each manager leads, directly and through all levels below."""
+    return hierarchy.org_headcount(tables.staff(spark, data_dir))
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers ranked by spend, with the running share of the revenue."""
+    return ops.spend_concentration(ops.customer_spend(tables.customer_orders(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 STAFF_CTE = "st AS (SELECT * FROM staff WHERE empno <> 'empno')"
@@ -107,3 +117,16 @@ WHERE age IS NOT NULL GROUP BY age"""
 CUSTOMER_SPEND_SQL = """SELECT customer_id, CAST(sum(amount) AS DECIMAL(28, 2)) AS total FROM customer_orders
 GROUP BY customer_id ORDER BY total ASC NULLS FIRST, customer_id"""
 CUSTOMER_SPEND_JOB_SQL = CUSTOMER_SPEND_SQL
+
+SPEND_CONCENTRATION_SQL = f"""WITH t AS ({CUSTOMER_SPEND_SQL}), k AS (SELECT * FROM t WHERE total IS NOT NULL)
+SELECT row_number() OVER w AS rank, customer_id, total,
+       CAST(sum(total) OVER w AS DOUBLE) / nullif(CAST(sum(total) OVER () AS DOUBLE), 0) AS running_share
+FROM k WINDOW w AS (ORDER BY total DESC, customer_id ROWS UNBOUNDED PRECEDING)"""
+
+ORG_HEADCOUNT_SQL = f"""WITH RECURSIVE {STAFF_CTE},
+l AS (SELECT DISTINCT empno, manager FROM st WHERE manager <> 'NULL' AND manager <> empno
+      AND manager IN (SELECT empno FROM st)),
+led AS (SELECT empno, manager FROM l UNION SELECT led.empno, l.manager FROM led JOIN l ON l.empno = led.manager)
+SELECT manager AS empno, n_direct, n_total
+FROM (SELECT manager, count(*) AS n_direct FROM l GROUP BY 1)
+JOIN (SELECT manager, count(*) AS n_total FROM led WHERE empno <> manager GROUP BY 1) USING (manager)"""

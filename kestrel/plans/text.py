@@ -41,6 +41,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(tables.book_lines(spark, data_dir))
 
 
+def word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that stand side by side more often than chance would have it."""
+    return ops.word_associations(tables.book_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # One row per token occurrence, with the tokenisation of the library.
@@ -60,3 +65,10 @@ TOP_WORDS_SQL = f"""WITH {TOKENS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM (SELECT word, count(*) AS n FROM tok WHERE word <> '' GROUP BY word)
 ORDER BY n DESC, word LIMIT 20"""
+WORD_ASSOCIATIONS_SQL = r"""WITH w AS (
+  SELECT list_filter(string_split_regex(value, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS words FROM book_lines),
+p AS (SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word FROM w WHERE len(words) > 1),
+c AS (SELECT first_word, second_word, count(*) AS n FROM p GROUP BY 1, 2),
+l AS (SELECT first_word, second_word, n, n * sum(n) OVER () AS met,
+             sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word) AS expected FROM c)
+SELECT first_word, second_word, n, CAST(met AS DOUBLE) / CAST(expected AS DOUBLE) AS lift FROM l WHERE met > expected"""
