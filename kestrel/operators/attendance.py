@@ -15,6 +15,9 @@ day.  Within a day, with swipes sorted by time and numbered 1, 2, ...:
 Each duration is truncated to whole minutes once per day.  The window and
 the aggregate share one hash partitioning on ``(emp_id, day)``, so the
 table costs one shuffle.
+
+Reports on some days need only the swipes of these days.  Names and
+designations come from the whole log, which can be given apart as ``log``.
 """
 
 from __future__ import annotations
@@ -42,22 +45,25 @@ SLOT_MS = 3_600_000
 DAILY_COLUMNS = ["emp_id", "day", "swipes", "span_minutes", "inside_minutes", "longest_break_minutes"]
 
 
-def attendance_daily(swipes: DataFrame) -> DataFrame:
-    """``emp_id, day, swipes, span_minutes, inside_minutes, longest_break_minutes``.
-
-    Repeated rows are separate swipes (a zero-length interval).
-    """
-    w = Window.partitionBy("emp_id", "day").orderBy("ts_ms")
-    ordered = (swipes.select("emp_id", "day", "ts_ms")
-               .withColumn("rn", F.row_number().over(w))
+def _daily(swipes: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("ts_ms")
+    ordered = (swipes.withColumn("rn", F.row_number().over(w))
                .withColumn("gap", F.col("ts_ms") - F.lag("ts_ms").over(w)))
     even = F.col("rn") % 2 == 0
-    return ordered.groupBy("emp_id", "day").agg(
+    return ordered.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("swipes"),
         whole_minutes(F.max("ts_ms") - F.min("ts_ms")).alias("span_minutes"),
         whole_minutes(F.coalesce(F.sum(F.when(even, F.col("gap"))), F.lit(0))).alias("inside_minutes"),
         whole_minutes(F.coalesce(F.max(F.when(~even, F.col("gap"))), F.lit(0))).alias("longest_break_minutes"),
-    )
+        *more)
+
+
+def attendance_daily(swipes: DataFrame) -> DataFrame:
+    """``emp_id, day, swipes, span_minutes, inside_minutes, longest_break_minutes``.
+
+    Repeated rows are separate swipes (a zero-length interval).
+    """
+    return _daily(swipes.select("emp_id", "day", "ts_ms"), ["emp_id", "day"])
 
 
 def employee_names(swipes: DataFrame) -> DataFrame:
@@ -82,9 +88,9 @@ def _with_names(frame: DataFrame, swipes: DataFrame) -> DataFrame:
     return frame.join(employee_names(swipes), "emp_id", "left")
 
 
-def _minutes_report(swipes: DataFrame, day: dt.date, column: str) -> DataFrame:
+def _minutes_report(swipes: DataFrame, day: dt.date, column: str, log: DataFrame | None) -> DataFrame:
     daily = _on_day(attendance_daily(swipes), day).select("emp_id", F.col(column).alias("minutes"))
-    return (_with_names(daily, swipes)
+    return (_with_names(daily, swipes if log is None else log)
             .select("emp_id", "name", "minutes", hm(F.col("minutes")).alias("hm")))
 
 
@@ -95,9 +101,10 @@ def daily_span(swipes: DataFrame, day: dt.date = REPORT_DAY) -> DataFrame:
             .orderBy("emp_id"))
 
 
-def short_days(swipes: DataFrame, day: dt.date = REPORT_DAY, max_minutes: int = SHORT_DAY_MINUTES) -> DataFrame:
+def short_days(swipes: DataFrame, day: dt.date = REPORT_DAY, max_minutes: int = SHORT_DAY_MINUTES,
+               log: DataFrame | None = None) -> DataFrame:
     """``emp_id, name, minutes, hm`` with a span of at most ``max_minutes``, shortest first."""
-    return (_minutes_report(swipes, day, "span_minutes")
+    return (_minutes_report(swipes, day, "span_minutes", log)
             .filter(F.col("minutes") <= F.lit(max_minutes))
             .orderBy("minutes", "emp_id"))
 
@@ -132,7 +139,7 @@ def period_mean_span(swipes: DataFrame, n_days: int = PERIOD_DAYS) -> DataFrame:
 
 
 def cohort_mean_span(swipes: DataFrame, start: dt.date = COHORT_START, end: dt.date = COHORT_END,
-                     designation: str = COHORT_DESIGNATION) -> DataFrame:
+                     designation: str = COHORT_DESIGNATION, log: DataFrame | None = None) -> DataFrame:
     """``emp_id, name, avg_minutes, avg_hm`` for one designation over ``start..end``.
 
     The cohort is every employee with at least one swipe of that designation
@@ -141,13 +148,14 @@ def cohort_mean_span(swipes: DataFrame, start: dt.date = COHORT_START, end: dt.d
     never swiped in the range gets 0.0.
     """
     n_days = (end - start).days + 1
-    cohort = (swipes.filter(F.col("designation") == F.lit(designation))
+    log = swipes if log is None else log
+    cohort = (log.filter(F.col("designation") == F.lit(designation))
               .groupBy("emp_id").agg(F.count(F.lit(1)).alias("_n")).select("emp_id"))
     in_range = (attendance_daily(swipes).filter(F.col("day").between(F.lit(start), F.lit(end)))
                 .groupBy("emp_id").agg(F.sum("span_minutes").alias("total"),
                                        F.sum(hm_numerator(F.col("span_minutes"))).alias("total_hm")))
     members = cohort.join(in_range, "emp_id", "left")
-    return (_with_names(members, swipes)
+    return (_with_names(members, log)
             .select("emp_id", "name",
                     (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(n_days))).alias("avg_minutes"),
                     (F.coalesce(F.col("total_hm"), F.lit(0)) / F.lit(float(n_days)) / F.lit(100.0)).alias("avg_hm"))
@@ -166,14 +174,14 @@ def mean_swipes(swipes: DataFrame, n_days: int = PERIOD_DAYS) -> DataFrame:
             .orderBy(F.col("avg_swipes").desc(), "emp_id"))
 
 
-def time_inside(swipes: DataFrame, day: dt.date = REPORT_DAY) -> DataFrame:
+def time_inside(swipes: DataFrame, day: dt.date = REPORT_DAY, log: DataFrame | None = None) -> DataFrame:
     """``emp_id, name, minutes, hm``: time inside on ``day``, breaks excluded, longest first."""
-    return _minutes_report(swipes, day, "inside_minutes").orderBy(F.col("minutes").desc(), "emp_id")
+    return _minutes_report(swipes, day, "inside_minutes", log).orderBy(F.col("minutes").desc(), "emp_id")
 
 
-def longest_break(swipes: DataFrame, day: dt.date = REPORT_DAY) -> DataFrame:
+def longest_break(swipes: DataFrame, day: dt.date = REPORT_DAY, log: DataFrame | None = None) -> DataFrame:
     """``emp_id, name, minutes, hm``: longest time out on ``day``, longest first."""
-    return _minutes_report(swipes, day, "longest_break_minutes").orderBy(F.col("minutes").desc(), "emp_id")
+    return _minutes_report(swipes, day, "longest_break_minutes", log).orderBy(F.col("minutes").desc(), "emp_id")
 
 
 def monthly_attendance_summary(swipes: DataFrame) -> DataFrame:
@@ -271,3 +279,42 @@ def peak_headcount_daily(swipes: DataFrame) -> DataFrame:
             .agg(F.sum("present").alias("n_present"), F.max("most").alias("most"))
             .select("day", "n_present", F.col("most.inside").alias("peak"),
                     F.when(F.col("most.inside") > 0, -F.col("most.earlier")).alias("peak_ts_ms")))
+
+
+def daily_with_rejects(tagged: DataFrame, designation: str = COHORT_DESIGNATION) -> DataFrame:
+    """The daily table and the rejected rows together, from a single pass over the log.
+
+    ``tagged`` has the raw swipes with their parsed ``day``, the ``day_text`` it came from and a
+    ``fault``, null for good rows.  Good rows become one row per employee and day, with the number of
+    swipes under ``designation`` as ``of_cohort``; every rejected row stays a row of its own with its
+    fields in ``rejected``.
+    """
+    own_row = F.when(F.col("fault").isNotNull(), F.monotonically_increasing_id()).alias("own_row")
+    raw = F.when(F.col("fault").isNotNull(), F.struct("emp_id", "name", "designation", "ts_ms", "status",
+                                                      F.col("day_text").alias("day"), F.col("fault").alias("reason")))
+    rows = tagged.select("emp_id", "day", "ts_ms", own_row, (F.col("designation") == designation).alias("of_cohort"),
+                         raw.alias("rejected"))
+    return _daily(rows, ["emp_id", "day", "own_row"], F.count_if("of_cohort").alias("of_cohort"),
+                  F.first("rejected").alias("rejected")).drop("own_row")
+
+
+def attendance_answers(daily: DataFrame, day: dt.date = REPORT_DAY, max_minutes: int = SHORT_DAY_MINUTES,
+                       n_days: int = PERIOD_DAYS, start: dt.date = COHORT_START, end: dt.date = COHORT_END) -> DataFrame:
+    """``question, emp_id, value``: nine reports from one row per employee.
+
+    1 span on ``day``, 2 the short ones of these, 3 their mean (``emp_id`` is ``all``), 4 summed spans, 5 the same
+    per day of the period, 6 mean span of the cohort, 7 swipes per day, 8 time inside and 9 longest break on ``day``.
+    """
+    on_day = F.col("day") == F.lit(day)
+    people = daily.groupBy("emp_id").agg(
+        *[F.max(F.when(on_day, F.col(f"{c}_minutes"))).alias(c) for c in ("span", "inside", "longest_break")],
+        F.sum("span_minutes").alias("total"), F.sum("swipes").alias("swipes"), F.sum("of_cohort").alias("of_cohort"),
+        F.coalesce(F.sum(F.when(F.col("day").between(F.lit(start), F.lit(end)), F.col("span_minutes"))), F.lit(0)).alias("in_range"))
+    values = {1: F.col("span"), 2: F.when(F.col("span") <= max_minutes, F.col("span")), 4: F.col("total"),
+              5: F.col("total") / float(n_days), 6: F.when(F.col("of_cohort") > 0, F.col("in_range") / float((end - start).days + 1)),
+              7: _int_div(F.col("swipes"), n_days), 8: F.col("inside"), 9: F.col("longest_break")}
+    answers = people.select("emp_id", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("question"), v.cast("double").alias("value")) for q, v in values.items()]))).where("value IS NOT NULL")
+    mean = daily.where(on_day).agg(F.avg("span_minutes").alias("value"))
+    return (answers.select("question", "emp_id", "value")
+            .unionByName(mean.select(F.lit(3).alias("question"), F.lit("all").alias("emp_id"), "value")))

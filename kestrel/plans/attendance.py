@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel import sources as src
 from kestrel.operators import attendance as ops
 from kestrel.plans import tables
+from kestrel.session import keep_table
 
 
 def read_badge_swipes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -39,16 +40,20 @@ def employee_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.employee_names(tables.badge_swipes(spark, data_dir))
 
 
+def _on_report_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.badge_swipes(spark, data_dir, (ops.REPORT_DAY, ops.REPORT_DAY))
+
+
 def daily_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_span(tables.badge_swipes(spark, data_dir))
+    return ops.daily_span(_on_report_day(spark, data_dir))
 
 
 def short_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.short_days(tables.badge_swipes(spark, data_dir))
+    return ops.short_days(_on_report_day(spark, data_dir), log=tables.badge_swipes(spark, data_dir))
 
 
 def mean_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.mean_span(tables.badge_swipes(spark, data_dir))
+    return ops.mean_span(_on_report_day(spark, data_dir))
 
 
 def span_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,8 @@ def period_mean_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_mean_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cohort_mean_span(tables.badge_swipes(spark, data_dir))
+    in_range = tables.badge_swipes(spark, data_dir, (ops.COHORT_START, ops.COHORT_END))
+    return ops.cohort_mean_span(in_range, log=tables.badge_swipes(spark, data_dir))
 
 
 def mean_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +74,11 @@ def mean_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_inside(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.time_inside(tables.badge_swipes(spark, data_dir))
+    return ops.time_inside(_on_report_day(spark, data_dir), log=tables.badge_swipes(spark, data_dir))
 
 
 def longest_break(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.longest_break(tables.badge_swipes(spark, data_dir))
+    return ops.longest_break(_on_report_day(spark, data_dir), log=tables.badge_swipes(spark, data_dir))
 
 
 def monthly_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,19 @@ def approx_span_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_longest_break_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The launcher's active report: longest break of each employee on 2 December 2026."""
-    return ops.longest_break(read_badge_swipes(spark, data_dir, quarantine_dir))
+    return ops.longest_break(_on_report_day(spark, data_dir), log=read_badge_swipes(spark, data_dir, quarantine_dir))
+
+
+def attendance_reports_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """All nine attendance reports as ``question, emp_id, value``, from one reading of the badge log.
+
+    Rows without a time or with an unparseable day are written to ``quarantine_dir`` with a reason.
+    """
+    tagged = src.tag_badge_swipes(src.read_table(spark, tables.table_path(data_dir, "badge_swipes"), src.BADGE_SWIPES))
+    daily = keep_table(ops.daily_with_rejects(tagged), "attendance-daily")
+    tables.write_quarantine(src.Loaded(daily.where("rejected IS NULL"), daily.where("rejected IS NOT NULL").select("rejected.*")),
+                            quarantine_dir)
+    return ops.attendance_answers(daily.where("rejected IS NULL"))
 
 
 def peak_headcount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +227,12 @@ counts AS (SELECT a.day, a.ts_ms, count(*) AS inside
 best AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY day ORDER BY inside DESC, ts_ms) = 1)
 SELECT d.day, d.n_present, coalesce(best.inside, 0) AS peak, best.ts_ms AS peak_ts_ms
 FROM (SELECT day, count(DISTINCT emp_id) AS n_present FROM s GROUP BY day) d LEFT JOIN best USING (day)"""
+
+_QUESTIONS = {1: ("emp_id", "minutes", DAILY_SPAN_SQL), 2: ("emp_id", "minutes", SHORT_DAYS_SQL),
+              3: ("'all'", "avg_minutes", MEAN_SPAN_SQL), 4: ("emp_id", "span_minutes", MONTHLY_ATTENDANCE_SUMMARY_SQL),
+              5: ("emp_id", "avg_minutes", PERIOD_MEAN_SPAN_SQL), 6: ("emp_id", "avg_minutes", COHORT_MEAN_SPAN_SQL),
+              7: ("emp_id", "avg_swipes", MEAN_SWIPES_SQL), 8: ("emp_id", "minutes", TIME_INSIDE_SQL),
+              9: ("emp_id", "minutes", LONGEST_BREAK_SQL)}
+ATTENDANCE_REPORTS_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT {q} AS question, {who} AS emp_id, CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    for q, (who, value, sql) in _QUESTIONS.items())

@@ -7,6 +7,8 @@ A data folder holds one Parquet table per input, named ``<table>.parquet``
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import sources as src
@@ -51,8 +53,8 @@ def genres(spark: SparkSession, data_dir: str):
     return src.read_genres(spark, table_path(data_dir, "genres"))
 
 
-def badge_swipes(spark: SparkSession, data_dir: str):
-    return src.read_badge_swipes(spark, table_path(data_dir, "badge_swipes"))
+def badge_swipes(spark: SparkSession, data_dir: str, days: tuple[dt.date, dt.date] | None = None):
+    return src.read_badge_swipes(spark, table_path(data_dir, "badge_swipes"), days=days)
 
 
 def staff(spark: SparkSession, data_dir: str):

@@ -6,16 +6,19 @@ from kestrel.sources.readers import (Loaded, film_genres, load_badge_swipes, loa
                                      read_films, read_films_with_flags, read_genres,
                                      read_hero_graph, read_hero_names, read_lines, read_people,
                                      read_ratings, read_staff, read_table, read_users, resolve_films,
-                                     validate_badge_swipes, validate_ratings)
+                                     tag_badge_swipes, validate_badge_swipes, validate_ratings)
+from kestrel.sources.schemas import BADGE_SWIPES
 from kestrel.sources.similarity_store import SimilarityStore, ratings_marks
+from kestrel.sources.validation import CHECKS, set_aside
 from kestrel.sources.writers import (read_sets, read_similarities, write_sets,
                                      write_similarities)
 
 __all__ = [
-    "Loaded", "SimilarityStore", "film_genres", "load_badge_swipes", "load_ratings", "parse_adjacency",
+    "BADGE_SWIPES", "CHECKS", "Loaded", "SimilarityStore", "film_genres", "load_badge_swipes", "load_ratings", "parse_adjacency",
     "parse_hero_names", "ratings_marks", "read_badge_swipes", "read_book_lines", "read_customer_orders",
     "read_film_genres", "read_films", "read_films_with_flags", "read_genres", "read_hero_graph",
     "read_hero_names", "read_lines", "read_people", "read_ratings", "read_sets",
-    "read_similarities", "read_staff", "read_table", "read_users", "resolve_films", "validate_badge_swipes",
+    "read_similarities", "read_staff", "read_table", "read_users", "resolve_films", "set_aside", "tag_badge_swipes",
+    "validate_badge_swipes",
     "validate_ratings", "write_sets", "write_similarities",
 ]

@@ -15,6 +15,7 @@ streaming jobs apply exactly the same rules to each micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,15 +88,19 @@ def _split(df: DataFrame, reason: Column) -> Loaded:
 
 # ---------------------------------------------------------------- ratings
 
+def rating_fault() -> Column:
+    """Why a raw ratings row is rejected; null if it isn't."""
+    return (F.when(F.col("user_id").isNull(), F.lit("missing user_id"))
+            .when(F.col("item_id").isNull(), F.lit("missing item_id"))
+            .when(F.col("rating").isNull(), F.lit("missing rating")))
+
+
 def validate_ratings(raw: DataFrame) -> Loaded:
     """Accept rows with user, item and rating present; ``ts_seconds`` may be null.
 
     Nothing is deduplicated and out-of-range ratings are kept as given.
     """
-    reason = (F.when(F.col("user_id").isNull(), F.lit("missing user_id"))
-              .when(F.col("item_id").isNull(), F.lit("missing item_id"))
-              .when(F.col("rating").isNull(), F.lit("missing rating")))
-    return _split(raw.select(*schemas.RATINGS.fieldNames()), reason)
+    return _split(raw.select(*schemas.RATINGS.fieldNames()), rating_fault())
 
 
 def load_ratings(spark: SparkSession, path: str, fmt: str = "parquet") -> Loaded:
@@ -184,6 +189,25 @@ def parse_day(day: Column) -> Column:
                   F.try_to_timestamp(day, F.lit(DAY_PATTERN)).cast("date"))
 
 
+def day_texts(first: dt.date, last: dt.date) -> list[str]:
+    """Every text that :func:`parse_day` reads as a day from ``first`` to ``last``."""
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return sorted({f"{d}/{m}/{day.year:04d}" for day in days
+                   for d in (str(day.day), f"{day.day:02d}") for m in (str(day.month), f"{day.month:02d}")})
+
+
+def swipe_fault(day: Column) -> Column:
+    """Why a raw badge row is rejected, given its parsed day; null if it isn't."""
+    return F.when(F.col("ts_ms").isNull(), F.lit("missing ts_ms")).when(day.isNull(), F.lit("unparseable day"))
+
+
+def tag_badge_swipes(raw: DataFrame) -> DataFrame:
+    """All raw badge rows with ``day`` as a date, the stored ``day_text`` and a ``fault`` (null for good rows)."""
+    parsed = raw.select("emp_id", "name", "designation", "ts_ms", "status",
+                        F.col("day").alias("day_text"), parse_day(F.col("day")).alias("day"))
+    return parsed.withColumn("fault", swipe_fault(F.col("day")))
+
+
 def validate_badge_swipes(raw: DataFrame) -> Loaded:
     """Accept swipes with a time and a parseable day; the day becomes a date.
 
@@ -191,13 +215,9 @@ def validate_badge_swipes(raw: DataFrame) -> Loaded:
     stay separate swipes.  The day comes from its own field, never from
     ``ts_ms``, so a night-shift swipe after midnight keeps its shift's day.
     """
-    parsed = raw.select("emp_id", "name", "designation", "ts_ms", "status",
-                        F.col("day").alias("day_text"), parse_day(F.col("day")).alias("day"))
-    reason = (F.when(F.col("ts_ms").isNull(), F.lit("missing ts_ms"))
-              .when(F.col("day").isNull(), F.lit("unparseable day")))
-    loaded = _split(parsed, reason)
-    return Loaded(loaded.rows.drop("day_text"),
-                  loaded.quarantine.drop("day").withColumnRenamed("day_text", "day"))
+    loaded = _split(tag_badge_swipes(raw), F.col("fault"))
+    return Loaded(loaded.rows.drop("day_text", "fault"),
+                  loaded.quarantine.drop("day", "fault").withColumnRenamed("day_text", "day"))
 
 
 def load_badge_swipes(spark: SparkSession, path: str, fmt: str = "parquet") -> Loaded:
@@ -205,9 +225,15 @@ def load_badge_swipes(spark: SparkSession, path: str, fmt: str = "parquet") -> L
     return validate_badge_swipes(raw)
 
 
-def read_badge_swipes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Badge swipes ``emp_id, name, designation, ts_ms, status, day`` (day a date)."""
-    return load_badge_swipes(spark, path, fmt).rows
+def read_badge_swipes(spark: SparkSession, path: str, fmt: str = "parquet",
+                      days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Badge swipes ``emp_id, name, designation, ts_ms, status, day`` (day a date).
+
+    ``days`` (first and last) reads only these.  They are looked up as the texts the log stores,
+    which the scan itself can compare, so it skips whatever part of a log holds none of them.
+    """
+    raw = read_table(spark, path, schemas.BADGE_SWIPES, fmt, TEXT_SEPARATORS["badge_swipes"])
+    return validate_badge_swipes(raw if days is None else raw.where(F.col("day").isin(day_texts(*days)))).rows
 
 
 # ---------------------------------------------------------------- staff, people, orders
