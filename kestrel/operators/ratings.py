@@ -95,9 +95,12 @@ def user_item_sums(ratings: DataFrame) -> DataFrame:
         F.sum(F.col("rating") * F.col("rating")).alias("q"))
 
 
-def _factored_sums() -> list[Column]:
-    return [F.sum(F.col("s_a") * F.col("s_b")).alias("sxy"), F.sum(F.col("q_a") * F.col("c_b")).alias("sxx"),
-            F.sum(F.col("c_a") * F.col("q_b")).alias("syy"), F.sum(F.col("c_a") * F.col("c_b")).alias("strength")]
+def _factored_sums(part: str = "") -> list[Column]:
+    """The pair sums over users, from the per-film sums ``c``, ``s`` and ``q`` whose names end in ``part``."""
+    def total(a: str, b: str, name: str) -> Column:
+        return F.sum(F.col(f"{a}{part}_a") * F.col(f"{b}{part}_b")).alias(f"{name}{part}")
+
+    return [total("s", "s", "sxy"), total("q", "c", "sxx"), total("c", "q", "syy"), total("c", "c", "strength")]
 
 
 def _side(sums: DataFrame, suffix: str, user: str = "user_id") -> DataFrame:
@@ -105,9 +108,10 @@ def _side(sums: DataFrame, suffix: str, user: str = "user_id") -> DataFrame:
                        *[F.col(c).alias(f"{c}_{suffix}") for c in ("c", "s", "q")])
 
 
-def _scored(sums: DataFrame, *keys: str) -> DataFrame:
-    return sums.select(*keys, cosine_score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                       F.col("strength").cast("long").alias("strength"))
+def scored(sums: DataFrame, *keys: str, part: str = "") -> DataFrame:
+    """``keys``, ``score`` and ``strength`` from the pair sums whose names end in ``part``."""
+    return sums.select(*keys, cosine_score(*[F.col(f"{c}{part}") for c in ("sxy", "sxx", "syy")]).alias("score"),
+                       F.col(f"strength{part}").cast("long").alias("strength"))
 
 
 def heavy_users(ratings: DataFrame, pairs_per_key: int) -> DataFrame:
@@ -144,23 +148,31 @@ def _salted_sides(rows: DataFrame, values: list[str], heavy: DataFrame) -> tuple
 def pair_sums(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``item_a, item_b, sxy, sxx, syy, strength`` for every co-rated pair of films.
 
-    Ratings are first reduced to one row per user and film
-    (:func:`user_item_sums`), then self-joined on ``user_id`` (and a salt
+    Ratings are first reduced to one row per user and film (:func:`user_item_sums`).
+    """
+    return joined_films(user_item_sums(ratings), heavy_users(ratings, pairs_per_key))
+
+
+def joined_films(sums: DataFrame, heavy: DataFrame, parts: tuple[str, ...] = ("",)) -> DataFrame:
+    """The pair sums of all films with a common user, from one row per user and film.
+
+    The rows are self-joined on ``user_id`` (and a salt
     that splits users with many films, see :func:`heavy_users`) with a
     shuffled sort-merge join, never a broadcast of either side.  The pair
     sums are partial aggregates in the same stage as the join, so only one
     row per pair and task is shuffled; the result has at most one row per
-    pair of catalogue films.
+    pair of catalogue films.  With several ``parts``, each ending the names of its own ``c``, ``s``
+    and ``q``, the rows meet once for all of them.
     """
-    a, b = _salted_sides(user_item_sums(ratings), ["c", "s", "q"], heavy_users(ratings, pairs_per_key))
+    a, b = _salted_sides(sums, [f"{c}{part}" for part in parts for c in "csq"], heavy)
     on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
           & (F.col("item_a") < F.col("item_b")))
-    return a.join(b.hint("merge"), on, "inner").groupBy("item_a", "item_b").agg(*_factored_sums())
+    return a.join(b.hint("merge"), on, "inner").groupBy("item_a", "item_b").agg(*[x for part in parts for x in _factored_sums(part)])
 
 
 def item_similarity(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
     """``item_a, item_b, score, strength`` for every co-rated pair of films, from their :func:`pair_sums`."""
-    return _scored(pair_sums(ratings, pairs_per_key), "item_a", "item_b")
+    return scored(pair_sums(ratings, pairs_per_key), "item_a", "item_b")
 
 
 def added_pair_sums(ratings: DataFrame, is_new: Column, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
@@ -235,7 +247,7 @@ def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
     others = _side(sums.filter(F.col("item_id") != F.lit(item_id)), "b")
     joined = anchor.join(others, F.col("anchor_user") == F.col("user_id"), "inner")
     totals = joined.groupBy(F.col("item_a").alias("anchor"), F.col("item_b").alias("item_id")).agg(*_factored_sums())
-    return _scored(totals, "anchor", "item_id")
+    return scored(totals, "anchor", "item_id")
 
 
 def anchored_similarity(ratings: DataFrame, item_id: int) -> DataFrame:
