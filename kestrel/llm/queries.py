@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, html_extraction, language_id, lm_scoring, mixing, sharding, simhash, token_files, vector_dedup
+from kestrel.llm import decontamination, html_extraction, language_id, lm_scoring, mixing, sharding, simhash, source_divergence, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -103,3 +103,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_records(documents, "doc_id", [1.0] * SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         sharding.rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words is from the others of its language, and the words that tell it apart."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))

@@ -24,6 +24,10 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: ASCII letters and everything beyond ASCII.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+
 #: Everything but ASCII white space.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -73,6 +77,16 @@ class TextSlice:
         np.cumsum(_BYTE_CODES[self.data] * powers[:len(self.data)], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
 
+    def strings(self) -> pa.StringArray:
+        """The words themselves."""
+        begins_ends = np.zeros(len(self.data) + 1, np.int8)
+        begins_ends[self.starts] += 1
+        begins_ends[self.ends] -= 1
+        inside = np.cumsum(begins_ends[:-1], dtype=np.int8).view(bool)
+        offsets = np.zeros(len(self.starts) + 1, np.int32)
+        np.cumsum(self.ends - self.starts, out=offsets[1:])
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(self.data[inside]))
+
     def runs(self, length: int) -> np.ndarray:
         """Indexes of the words at which ``length`` words of one text begin."""
         if len(self.starts) < length:
