@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, html_extraction, language_id, lm_scoring, mixing, sharding, simhash, source_divergence, token_files, vector_dedup
+from kestrel.llm import decontamination, html_extraction, importance_resampling, language_id, lm_scoring, mixing, sharding, simhash, source_divergence, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -14,6 +14,7 @@ SIMHASH_WORDS = 3
 SIMHASH_BITS = 3
 END_ID = 1
 NEAR_COSINE = 0.98
+DRAWN_PERCENT = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +109,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's use of words is from the others of its language, and the words that tell it apart."""
     return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank among the twentieth drawn by it."""
+    drawn = importance_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                                           "doc_id", DRAWN_PERCENT)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
