@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, html_extraction, importance_resampling, language_id, lm_scoring, mixing, sharding, simhash, source_divergence, token_files, vector_dedup
+from kestrel.llm import decontamination, html_extraction, importance_resampling, language_id, lm_scoring, mixing, secrets, sharding, simhash, source_divergence, token_files, vector_dedup
 from kestrel.plans.tables import table_path
 from kestrel.session import KeptTable
 
@@ -116,3 +116,19 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = importance_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
                                            "doc_id", DRAWN_PERCENT)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, tokens and keys, by fixed patterns and by a tagger learned from them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(documents, ["doc_id"], secrets.train_tagger(*secrets.sample_windows(documents)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[number(kind) for kind in secrets.PATTERNS],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -57,7 +57,8 @@ class TextSlice:
     """The words of consecutive texts of a batch.
 
     ``data`` holds the texts' bytes in lower case, ``starts`` and ``ends`` the
-    words in it, and the words of text ``i`` are ``first[i]`` to ``first[i + 1]``.
+    words in it, and the words of text ``i`` are ``first[i]`` to ``first[i + 1]``;
+    its bytes are ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
     rows: slice
@@ -65,6 +66,7 @@ class TextSlice:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray | None = None
 
     @property
     def text_of_word(self) -> np.ndarray:
@@ -114,8 +116,12 @@ def run_hash(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return h
 
 
-def text_slices(texts: pa.Array, word_bytes: np.ndarray, most_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a batch into slices of bounded size (a longer text is a slice of its own); a null text has no words."""
+def text_slices(texts: pa.Array, word_bytes: np.ndarray, most_bytes: int = SLICE_BYTES,
+                fold: np.ndarray = LOWER) -> Iterator[TextSlice]:
+    """Cut a batch into slices of bounded size (a longer text is a slice of its own); a null text has no words.
+
+    ``fold`` maps each byte to the one that is kept.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -129,7 +135,7 @@ def text_slices(texts: pa.Array, word_bytes: np.ndarray, most_bytes: int = SLICE
         until = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most_bytes, "right")) - 1)
         until = min(until, len(texts))
         bounds = offsets[row:until + 1] - offsets[row]
-        yield _slice(slice(row, until), LOWER[data[offsets[row]:offsets[until]]], bounds, word_bytes)
+        yield _slice(slice(row, until), fold[data[offsets[row]:offsets[until]]], bounds, word_bytes)
         row = until
 
 
@@ -142,4 +148,4 @@ def _slice(rows: slice, data: np.ndarray, bounds: np.ndarray, word_bytes: np.nda
     begins[bounds[:-1][filled]] = inside[bounds[:-1][filled]]
     stops[bounds[1:][filled] - 1] = inside[bounds[1:][filled] - 1]
     starts = np.flatnonzero(begins)
-    return TextSlice(rows, data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, bounds))
+    return TextSlice(rows, data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, bounds), bounds)
