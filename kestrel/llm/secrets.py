@@ -40,6 +40,8 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 TOKEN = ALPHANUMERIC.copy()
 TOKEN[[*range(0x41, 0x5B), *b"+/_-"]] = True
 LETTERS_AND_DIGITS = np.array([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)], np.uint8)
+UPPER = np.arange(256, dtype=np.uint8)
+UPPER[0x61:0x7B] -= 32
 NO_FOLD = np.arange(256, dtype=np.uint8)
 
 #: Features of a token by kind, and how many values each has.
@@ -162,7 +164,7 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Features and tags of runs of tokens: around each finding of the patterns, and one from the middle of each text.
 
     Each finding is taken twice, the second time with random letters and digits in its place, so that secrets
-    are not only learned in the patterns' own alphabets.
+    are not only learned in the patterns' own alphabets.  Plain text is taken in capitals too, which are rare but harmless.
     """
     rng = np.random.default_rng(0)
     for part in text_slices(texts, TOKEN, fold=NO_FOLD):
@@ -175,7 +177,7 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             letters = np.flatnonzero(TOKEN[part.data[secret:end]]) + secret
             recast[letters] = rng.choice(LETTERS_AND_DIGITS, len(letters))
         plain = ((part.first[1:] + part.first[:-1]) // 2)[np.diff(part.first) >= WINDOW].tolist()
-        for data, around in ((part.data, middles + plain), (recast, middles)):
+        for data, around in ((part.data, middles + plain), (recast, middles), (UPPER[part.data], plain)):
             features = token_features(replace(part, data=data)) if around else None
             for begin in (m - WINDOW // 2 for m in around):
                 if begin >= 0 and begin + WINDOW <= len(tags):
