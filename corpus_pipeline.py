@@ -59,9 +59,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token files; return where each document's ids are, with their checksum."""
+    """Write the mix as token files, in its order; return where each document's ids are, with their checksum.
+
+    The order is that of the rows in the files that hold ``docs``.
+    """
     folder = token_files.token_folder(docs)
-    index = token_files.write_token_files(docs, "doc_id", token_files.default_tokenizer(), END_ID, folder)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    index = token_files.write_token_files(docs, "doc_id", token_files.default_tokenizer(), END_ID, folder, order=place)
     return token_files.read_documents(index, "doc_id", folder)
 
 
@@ -75,8 +79,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a data folder.  A stage's table is removed once the next one is written."""
+    docs, kept = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = KeptTable(stage(spark, docs, sf_dir), name.replace(" ", "-")).read()
+        following = KeptTable(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if kept:
+            kept.remove()
+        docs, kept = following.read(), following
     return docs

@@ -4,6 +4,9 @@ A text is the mean of the embeddings of its hashed three- and four-byte
 subwords, and a linear layer turns it into one score per language.  Both are
 trained by stochastic gradient descent in numpy on a bounded sample.  For
 prediction the two layers are multiplied into one table of scores per subword.
+
+Scores only tell the learned languages apart.  What gives away a text in another one is how many of its subwords
+were never seen in training.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ SAMPLE_CHARACTERS = 20_000
 DOUBT_ERRORS = 2.0
 #: The sample is worked through in small pieces, as the driver does that.
 SAMPLE_SLICE_BYTES = 128 << 10
+#: Standard errors by which a text's share of unseen subwords must pass the limit to be rejected.
+STRANGE_ERRORS = 3.0
 UNKNOWN = "und"
 
 LETTERS = np.zeros(256, bool)
@@ -36,11 +41,14 @@ LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``scores`` has a row per subword slot: a score for each language, and 1 if the slot was never seen in training."""
+
     languages: tuple[str, ...]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float
     least_score: float
+    most_unseen: float = 1.0
 
 
 def _subwords(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -63,18 +71,18 @@ def _subwords(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def _logits(texts: pa.Array, model: LanguageModel, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
-    out = np.tile(model.bias.astype(np.float64), (len(texts), 1))
+def _logits(texts: pa.Array, model: LanguageModel, slice_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's score per language, its share of unseen subwords and its number of subwords."""
+    sums, counts = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
     for part in text_slices(texts, LETTERS, slice_bytes):
-        total = np.zeros((len(part.first) - 1, len(model.languages)))
-        count = np.zeros(len(part.first) - 1)
         for slots, bounds in _subwords(part):
             filled = np.flatnonzero(np.diff(bounds))
             if len(filled):
-                total[filled] += np.add.reduceat(model.scores[slots[:bounds[-1]]], bounds[filled], axis=0, dtype=np.float64)
-                count += np.diff(bounds)
-        out[part.rows] += total / np.maximum(count, 1)[:, None]
-    return out
+                own = np.arange(part.rows.start, part.rows.stop)[filled]
+                sums[own] += np.add.reduceat(model.scores[slots[:bounds[-1]]], bounds[filled], axis=0, dtype=np.float64)
+                counts[own] += np.diff(bounds)[filled]
+    means = sums / np.maximum(counts, 1)[:, None]
+    return model.bias + means[:, :-1], means[:, -1], counts
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -93,25 +101,29 @@ def sample_texts(documents: DataFrame, key: str, label: str, text: str = "text",
     sizes = F.broadcast(labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_of")))
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(1 << 53))
     order = Window.partitionBy(label).orderBy("_draw", key)
+    # A long text gives a stretch from anywhere in it.
+    spare = F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(0))
+    begin = (F.pmod(F.xxhash64(F.lit(1), key), spare + 1) + 1).cast("int")
     rows = (labelled.withColumn("_draw", draw).join(sizes, label)
             .where(F.col("_draw") * F.col("_of") <= 2 * per_language)
-            .select(label, key, "_draw", F.substring(text, 1, SAMPLE_CHARACTERS).alias("_start"))
+            .select(label, key, "_draw", F.substr(F.col(text), begin, F.lit(SAMPLE_CHARACTERS)).alias("_stretch"))
             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
-            .select(label, "_start").collect())
+            .select(label, "_stretch").collect())
     return sorted((r[0], r[1]) for r in rows)
 
 
 def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     """Fit the embeddings and the softmax, then calibrate them on a fifth of the texts set apart.
 
-    Calibration finds the temperature at which scores are probabilities, and the score
-    under which predictions for whole texts are wrong more often than right.
+    Calibration finds the temperature at which scores are probabilities, the score
+    under which predictions for whole texts are wrong more often than right, and the share of unseen
+    subwords between that of known texts and that of texts whose language is left out.  Without a sample no language is known.
 
     Besides each whole text, random stretches of one to 20 of its words are learned,
     so that short texts are known too.
     """
     if not sample:
-        raise ValueError("a language model needs labelled texts")
+        return LanguageModel((UNKNOWN,), np.zeros((1 << SLOT_BITS, 2), np.float32), np.zeros(1, np.float32), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     languages = tuple(sorted({language for language, _ in sample}))
     label_of = {language: i for i, language in enumerate(languages)}
@@ -147,11 +159,15 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
             vectors[slots] -= rate * np.outer(shares / max(shares.max(), 1e-9), layer @ error)
             layer -= rate * np.outer(mean, error)
             bias -= rate * 0.1 * error
-    model = LanguageModel(languages, vectors @ layer, bias, 1.0, 0.0)
+    seen = np.zeros((len(languages), 1 << SLOT_BITS), bool)
+    for i in learned:
+        seen[labels[i], bags[i][0]] = True
+    unseen = ~seen.any(axis=0)[:, None]
+    model = LanguageModel(languages, np.hstack([vectors @ layer, unseen.astype(np.float32)]), bias, 1.0, 0.0)
     judged = np.flatnonzero(apart)
     if not len(judged):
         return model
-    logits = _logits(pa.array([texts[i] for i in judged], pa.string()), model, SAMPLE_SLICE_BYTES)
+    logits, strange, counts = _logits(pa.array([texts[i] for i in judged], pa.string()), model, SAMPLE_SLICE_BYTES)
     truth = np.array(labels)[judged]
 
     def loss(temperature: float) -> float:
@@ -166,7 +182,15 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     below = np.arange(1, len(order) + 1)
     doubtful = np.flatnonzero(wrong * 2 - below > DOUBT_ERRORS * np.sqrt(below))
     least = min(0.5, float(chances.max(axis=1)[order][doubtful[-1]])) if len(doubtful) else 0.0
-    return LanguageModel(languages, model.scores, bias, temperature, least)
+    # What an unknown language looks like: each text as if its own had been left out of training.
+    foreign = []
+    for i in judged[documents]:
+        slots, shares = bags[i]
+        foreign.append(shares[~np.delete(seen, labels[i], axis=0).any(axis=0)[slots]].sum())
+    # Short texts vary by chance, so those of some length tell what is usual.  The limit lies midway, in proportion.
+    long = counts[documents] >= np.median(counts[documents])
+    usual, strangers = max(1e-4, float(strange[documents][long].max())), float(np.quantile(np.array(foreign)[long], 0.05))
+    return LanguageModel(languages, model.scores, bias, temperature, least, min(1.0, max(usual, (usual * strangers) ** 0.5)))
 
 
 def has_letters(text: Column) -> Column:
@@ -178,7 +202,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     The whole text counts.  A null text, or one without a letter, is ``und`` with score 0.
     Such texts are rejected, and so are those whose score is so low that the
-    language is more likely wrong than right.  Columns of the input with these names are replaced.
+    language is more likely wrong than right, and those with clearly more unseen subwords than known texts have:
+    they are in a language that wasn't learned.  If none was, every text is ``und`` with score 0, and only those without a letter are rejected.  Columns of the input with these names are replaced.
     """
     documents = documents.drop("lang_pred", "score", "rejected")
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -186,14 +211,18 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(shared.value.languages, pa.string())
         for batch in batches:
-            chances = _softmax(_logits(batch.column(text), shared.value) / shared.value.temperature)
+            logits, strange, counts = _logits(batch.column(text), shared.value)
+            chances = _softmax(logits / shared.value.temperature)
+            usual = shared.value.most_unseen
+            chance = STRANGE_ERRORS * np.sqrt(usual * (1 - usual) / np.maximum(counts, 1))
+            doubtful = (chances.max(axis=1) < shared.value.least_score) | (strange > usual + chance + 1 / np.maximum(counts, 1))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, names.take(pa.array(chances.argmax(axis=1))), pa.array(chances.max(axis=1))],
-                names=[*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, names.take(pa.array(chances.argmax(axis=1))), pa.array(chances.max(axis=1)), pa.array(doubtful)],
+                names=[*batch.schema.names, "lang_pred", "score", "rejected"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     known = has_letters(F.col(text))
-    return (documents.mapInArrow(predict, f"{kinds}, lang_pred string, score double")
+    return (documents.mapInArrow(predict, f"{kinds}, lang_pred string, score double, rejected boolean")
             .withColumns({"lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNKNOWN),
-                          "score": F.when(known, F.col("score")).otherwise(0.0)})
-            .withColumn("rejected", ~known | (F.col("score") < model.least_score)))
+                          "score": F.when(known & (F.col("lang_pred") != UNKNOWN), F.col("score")).otherwise(0.0),
+                          "rejected": ~known | F.col("rejected")}))

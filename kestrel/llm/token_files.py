@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -158,13 +158,13 @@ class SequenceFile:
 
 
 def write_token_files(documents: DataFrame, key: str, tokenizer: str, end_id: int, folder: str,
-                      text: str = "text") -> DataFrame:
-    """Write all documents to ``folder`` and return the written index of them.
+                      text: str = "text", order: Column | None = None) -> DataFrame:
+    """Write all documents to ``folder``, in ascending order of ``order`` (of ``key`` without it), and return the written index.
 
     ``tokenizer`` is the path of a tokenizer definition as :class:`WordIds` takes them.
-    The index has ``key``, ``part`` and ``file``, in ascending order of key, and the document's ``at``
-    and ``n_tokens`` there, the end id included.  A null or empty text is an end id alone; null keys come
-    first and repeated rows are written as often as they occur.
+    The index has ``key``, ``part`` and ``file``, numbered in that order, and the document's ``at``
+    and ``n_tokens`` there, the end id included.  A null or empty text is an end id alone; nulls come
+    first in the order and repeated rows are written as often as they occur.
     """
     with open(tokenizer, encoding="utf-8") as source:
         definition = documents.sparkSession.sparkContext.broadcast(source.read())
@@ -193,8 +193,8 @@ def write_token_files(documents: DataFrame, key: str, tokenizer: str, end_id: in
             writer.close()
 
     kind = documents.schema[key].dataType.simpleString()
-    ordered = (documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-               .repartitionByRange("_key").sortWithinPartitions("_key"))
+    ordered = (documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), (F.col(key) if order is None else order).alias("_order"))
+               .repartitionByRange("_order").sortWithinPartitions("_order").select("_key", "_text"))
     return KeptTable(ordered.mapInArrow(
         write, f"`{key}` {kind}, part int, file string, at bigint, n_tokens bigint"), "token-index").read()
 
