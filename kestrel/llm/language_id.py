@@ -5,8 +5,8 @@ subwords, and a linear layer turns it into one score per language.  Both are
 trained by stochastic gradient descent in numpy on a bounded sample.  For
 prediction the two layers are multiplied into one table of scores per subword.
 
-Scores only tell the learned languages apart.  What gives away a text in another one is how many of its subwords
-were never seen in training.
+Scores only tell the learned languages apart.  What gives away a text in another one is how many of its
+subwords are unfamiliar.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ SAMPLE_CHARACTERS = 20_000
 DOUBT_ERRORS = 2.0
 #: The sample is worked through in small pieces, as the driver does that.
 SAMPLE_SLICE_BYTES = 128 << 10
-#: Standard errors by which a text's share of unseen subwords must pass the limit to be rejected.
+#: Share of a language's texts that must have a subword for it to be familiar: chance brings nearly any into some text.
+FAMILIAR = 0.02
+#: Standard errors by which a text's share of unfamiliar subwords must pass the limit to be rejected.
 STRANGE_ERRORS = 3.0
 UNKNOWN = "und"
 
@@ -41,14 +43,14 @@ LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores`` has a row per subword slot: a score for each language, and 1 if the slot was never seen in training."""
+    """``scores`` has a row per subword slot: a score for each language, and 1 if the slot is unfamiliar."""
 
     languages: tuple[str, ...]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float
     least_score: float
-    most_unseen: float = 1.0
+    most_unfamiliar: float = 1.0
 
 
 def _subwords(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -72,7 +74,7 @@ def _subwords(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _logits(texts: pa.Array, model: LanguageModel, slice_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's score per language, its share of unseen subwords and its number of subwords."""
+    """Each text's score per language, its share of unfamiliar subwords and its number of subwords."""
     sums, counts = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
     for part in text_slices(texts, LETTERS, slice_bytes):
         for slots, bounds in _subwords(part):
@@ -116,8 +118,9 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     """Fit the embeddings and the softmax, then calibrate them on a fifth of the texts set apart.
 
     Calibration finds the temperature at which scores are probabilities, the score
-    under which predictions for whole texts are wrong more often than right, and the share of unseen
-    subwords between that of known texts and that of texts whose language is left out.  Without a sample no language is known.
+    under which predictions for whole texts are wrong more often than right, and a share of
+    unfamiliar subwords between that of known texts and that of texts whose language is left out.
+    Without a sample no language is known.
 
     Besides each whole text, random stretches of one to 20 of its words are learned,
     so that short texts are known too.
@@ -159,11 +162,13 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
             vectors[slots] -= rate * np.outer(shares / max(shares.max(), 1e-9), layer @ error)
             layer -= rate * np.outer(mean, error)
             bias -= rate * 0.1 * error
-    seen = np.zeros((len(languages), 1 << SLOT_BITS), bool)
-    for i in learned:
-        seen[labels[i], bags[i][0]] = True
-    unseen = ~seen.any(axis=0)[:, None]
-    model = LanguageModel(languages, np.hstack([vectors @ layer, unseen.astype(np.float32)]), bias, 1.0, 0.0)
+    seen, texts_of = np.zeros((len(languages), 1 << SLOT_BITS), np.int32), np.zeros((len(languages), 1))
+    for i in learned[np.array(whole)[learned]]:
+        seen[labels[i], bags[i][0]] += 1
+        texts_of[labels[i]] += 1
+    familiar = seen > FAMILIAR * texts_of
+    strange_slots = ~familiar.any(axis=0)[:, None]
+    model = LanguageModel(languages, np.hstack([vectors @ layer, strange_slots.astype(np.float32)]), bias, 1.0, 0.0)
     judged = np.flatnonzero(apart)
     if not len(judged):
         return model
@@ -186,10 +191,10 @@ def train_model(sample: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     foreign = []
     for i in judged[documents]:
         slots, shares = bags[i]
-        foreign.append(shares[~np.delete(seen, labels[i], axis=0).any(axis=0)[slots]].sum())
+        foreign.append(shares[~np.delete(familiar, labels[i], axis=0).any(axis=0)[slots]].sum())
     # Short texts vary by chance, so those of some length tell what is usual.  The limit lies midway, in proportion.
     long = counts[documents] >= np.median(counts[documents])
-    usual, strangers = max(1e-4, float(strange[documents][long].max())), float(np.quantile(np.array(foreign)[long], 0.05))
+    usual, strangers = max(1e-4, float(np.quantile(strange[documents][long], 0.99))), float(np.quantile(np.array(foreign)[long], 0.05))
     return LanguageModel(languages, model.scores, bias, temperature, least, min(1.0, max(usual, (usual * strangers) ** 0.5)))
 
 
@@ -202,7 +207,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     The whole text counts.  A null text, or one without a letter, is ``und`` with score 0.
     Such texts are rejected, and so are those whose score is so low that the
-    language is more likely wrong than right, and those with clearly more unseen subwords than known texts have:
+    language is more likely wrong than right, and those with clearly more unfamiliar subwords than known texts have:
     they are in a language that wasn't learned.  If none was, every text is ``und`` with score 0, and only those without a letter are rejected.  Columns of the input with these names are replaced.
     """
     documents = documents.drop("lang_pred", "score", "rejected")
@@ -213,7 +218,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
         for batch in batches:
             logits, strange, counts = _logits(batch.column(text), shared.value)
             chances = _softmax(logits / shared.value.temperature)
-            usual = shared.value.most_unseen
+            usual = shared.value.most_unfamiliar
             chance = STRANGE_ERRORS * np.sqrt(usual * (1 - usual) / np.maximum(counts, 1))
             doubtful = (chances.max(axis=1) < shared.value.least_score) | (strange > usual + chance + 1 / np.maximum(counts, 1))
             yield pa.RecordBatch.from_arrays(

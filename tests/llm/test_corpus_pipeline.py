@@ -14,7 +14,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 #: Two made-up languages.
 WORDS = {"aa": "tora mika lesu dano piro kelu sami rota nemi vulo hare basi".split(),
          "bb": "schwund kraftig blenzt dorfsch zwarl pfund strunk glimpf knarz fleucht trosch mank".split()}
-ITEM = "which river runs under seven bridges before it meets the northern sea at last"
+ITEM = "tora lesu piro sami nemi hare mika dano kelu rota vulo basi tora piro"
 
 
 def _text(seed: int, n: int, lang: str = "aa") -> str:
