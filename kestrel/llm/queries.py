@@ -57,9 +57,8 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, by the losses of two language models."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # Labels grow with the documents, so they are merged, and written with the texts as those are read several times.
-    labelled = KeptTable(documents.join(good.hint("merge"), "doc_id", "left"), "labelled-documents").read()
-    return lm_scoring.score_documents(labelled, ["doc_id"], F.col("good"))
+    # Labels grow with the documents, so they are merged.
+    return lm_scoring.score_documents(documents.join(good.hint("merge"), "doc_id", "left"), ["doc_id"], F.col("good"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

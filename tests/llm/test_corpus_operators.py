@@ -191,7 +191,7 @@ def test_target_texts_score_lower(documents):
     assert got[900] is None and got[901] is None
 
 
-def test_language_models_count_every_word_and_pair(documents):
+def test_language_models_count_every_word_and_pair(documents, monkeypatch):
     texts = ["a b a b c", "a b C", "c", "", None, "once " + "b a " * 30_000]
     rows = [*enumerate(texts), (6, "a b a b c")]
     table = documents(rows)
@@ -200,12 +200,16 @@ def test_language_models_count_every_word_and_pair(documents):
         split = (text or "").lower().split()
         words.update(split)
         pairs.update(zip(split, split[1:], strict=False))
-    model = lm_scoring.count_ngrams(table, F.col("doc_id") == 0)
     recurring = [n for n in [*words.values(), *pairs.values()] if n > 1]
-    assert sorted(model.counts.sum(axis=0)) == sorted(recurring)
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 20_000)
+    chunks, size = lm_scoring.text_chunks(table.select((F.col("doc_id") == 0).alias("_target"), F.col("text").alias("_text")).coalesce(1))
+    assert size == sum(len(text or "") for _, text in rows)
+    model = lm_scoring.count_ngrams(chunks, size)
+    blocks = model.blocks.toArrow()
+    assert len(blocks) > 1 and set(blocks["chunk"].to_pylist()) == {r._chunk for r in chunks.collect()} and chunks.count() == 1
+    counts = lm_scoring.chunk_counts(blocks)
+    assert sorted(n for n in counts.sum(axis=0) if n) == sorted(recurring) and counts.shape[1] == len(words) + len(pairs)
     assert model.words.tolist() == [5, sum(n for n in words.values() if n > 1) - 5] and model.vocabulary == 4
-    common = lm_scoring.count_ngrams(table, F.col("doc_id") == 0, least_share=0.1)
-    assert sorted(common.counts.sum(axis=0)) == sorted(n for n in recurring if n >= 0.1 * sum(recurring))
     empty = lm_scoring.score_documents(table.where("false"), ["doc_id"], F.lit(True))
     assert empty.count() == 0
 
