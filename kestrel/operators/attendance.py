@@ -318,3 +318,28 @@ def attendance_answers(daily: DataFrame, day: dt.date = REPORT_DAY, max_minutes:
     mean = daily.where(on_day).agg(F.avg("span_minutes").alias("value"))
     return (answers.select("question", "emp_id", "value")
             .unionByName(mean.select(F.lit(3).alias("question"), F.lit("all").alias("emp_id"), "value")))
+
+
+def _joined_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Periods ``emp_id, designation, first_ts_ms, last_ts_ms, n_swipes`` with neighbours of one designation made one."""
+    w = Window.partitionBy("emp_id", *keys).orderBy("first_ts_ms", "designation")
+    changed = ~F.col("designation").eqNullSafe(F.lag("designation").over(w))
+    return (periods.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(w))
+            .groupBy("emp_id", *keys, "period", "designation")
+            .agg(F.min("first_ts_ms").alias("first_ts_ms"), F.max("last_ts_ms").alias("last_ts_ms"), F.sum("n_swipes").alias("n_swipes"))
+            .drop("period"))
+
+
+def designation_history(swipes: DataFrame) -> DataFrame:
+    """``emp_id, designation, first_ts_ms, last_ts_ms, n_swipes``: who held which designation from when to when.
+
+    A period lasts until a swipe shows another designation; going back to an earlier one begins a new
+    period.  Swipes of one moment count in order of their designations.
+
+    Equal swipes are counted first and periods are found within slots of time, then joined across them.  So an
+    id with a large share of the log is spread over many tasks, and only its few periods meet in one.
+    """
+    moments = (swipes.groupBy("emp_id", "designation", F.col("ts_ms").alias("first_ts_ms")).agg(F.count(F.lit(1)).alias("n_swipes"))
+               .withColumn("last_ts_ms", F.col("first_ts_ms")).withColumn("slot", F.floor(F.col("first_ts_ms") / SLOT_MS)))
+    return _joined_periods(_joined_periods(moments, "slot").drop("slot")).select(
+        "emp_id", "designation", "first_ts_ms", "last_ts_ms", "n_swipes")

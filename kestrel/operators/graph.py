@@ -113,6 +113,40 @@ def hero_components(adjacency: DataFrame) -> DataFrame:
             .select("node_id", F.coalesce("component", "node_id").alias("component")))
 
 
+def hero_clustering(adjacency: DataFrame, names: DataFrame) -> DataFrame:
+    """``node_id, name, n_neighbors, n_triangles, clustering``: how many of a node's neighbours are linked to each other.
+
+    Links are undirected; repeats and self-links change nothing.  ``clustering`` is the linked share of all
+    pairs of neighbours, null with fewer than two.
+
+    Every link is kept at the end with fewer neighbours, so that no node, however many link to it, keeps
+    more than the square root of twice the number of links.  A triangle is then found
+    once, as a node that both ends of a link keep, by comparing these two short lists.
+    """
+    listed = edges(adjacency).where("src != dst")
+    links = keep_table(listed.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(),
+                       "undirected-links")
+    degree = keep_table(links.select(F.explode(F.array("a", "b")).alias("node_id"))
+                        .groupBy("node_id").agg(F.count(F.lit(1)).alias("n_neighbors")), "neighbor-counts")
+    ends = [degree.select(F.col("node_id").alias(k), F.struct("n_neighbors", "node_id").alias(f"{k}_rank")) for k in ("a", "b")]
+    ranked = links.join(ends[0], "a").join(ends[1], "b")
+    kept = keep_table(ranked.select(F.least("a_rank", "b_rank")["node_id"].alias("src"),
+                                    F.greatest("a_rank", "b_rank")["node_id"].alias("dst")), "links-by-smaller-end")
+    lists = kept.groupBy("src").agg(F.collect_list("dst").alias("kept"))
+    common = (kept.join(lists, "src").join(lists.select(F.col("src").alias("dst"), F.col("kept").alias("kept_by_dst")), "dst")
+              .select("src", "dst", F.array_intersect("kept", "kept_by_dst").alias("third")).where(F.size("third") > 0))
+    found = F.size("third").cast("bigint")
+    corners = F.concat(F.array(F.struct(F.col("src").alias("node_id"), found.alias("n")), F.struct(F.col("dst").alias("node_id"), found.alias("n"))),
+                       F.transform("third", lambda node: F.struct(node.alias("node_id"), F.lit(1).cast("bigint").alias("n"))))
+    triangles = common.select(F.inline(corners)).groupBy("node_id").agg(F.sum("n").alias("n_triangles"))
+    nodes = adjacency.select("node_id").unionByName(adjacency.select(F.explode("neighbors").alias("node_id"))).distinct()
+    n = F.col("n_neighbors")
+    return (nodes.join(degree, "node_id", "left").join(triangles, "node_id", "left").join(names, "node_id", "left")
+            .na.fill(0, ["n_neighbors", "n_triangles"])
+            .select("node_id", "name", "n_neighbors", "n_triangles",
+                    F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)).alias("clustering")))
+
+
 def hero_influence(adjacency: DataFrame, names: DataFrame, damping: float = DAMPING,
                    change: float = INFLUENCE_CHANGE) -> DataFrame:
     """``node_id, name, influence``: a node counts for more when nodes that count for much list it.

@@ -9,11 +9,13 @@ results in plain SQL over the raw ``badge_swipes`` table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel import sources as src
 from kestrel.operators import attendance as ops
 from kestrel.plans import tables
-from kestrel.session import keep_table
+from kestrel.session import keep_table, new_scratch_dir
+from kestrel.sources.badge_archive import read_stored_swipes, store_days
 
 
 def read_badge_swipes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -27,6 +29,27 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_arrivals(tables.badge_swipes(spark, data_dir))
 
 
+def designation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which designation each employee held from when to when."""
+    return ops.designation_history(tables.badge_swipes(spark, data_dir))
+
+
+def badge_archive_job(spark: SparkSession, data_dir: str, archive_dir: str | None = None,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Load the log into the table kept by day at ``archive_dir`` and sum up each loaded day as the table now holds it.
+
+    Without ``archive_dir`` the table is a new one in the shared folder for intermediate tables.
+    """
+    folder = archive_dir or new_scratch_dir(spark, "badge-archive")
+    swipes = read_badge_swipes(spark, data_dir, quarantine_dir)
+    store_days(swipes, folder)
+    loaded = read_stored_swipes(spark, folder).join(swipes.select("day").distinct(), "day", "left_semi")
+    # Employees are counted in two steps, so that a day's swipes needn't meet in one task.
+    return (loaded.groupBy("day", "emp_id").agg(F.count(F.lit(1)).alias("n"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
+            .groupBy("day").agg(F.sum("n").alias("n_swipes"), F.count(F.lit(1)).alias("n_employees"),
+                                F.min("first").alias("first_ts_ms"), F.max("last").alias("last_ts_ms")))
+
+
 def badge_swipes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The badge rows set aside: no ``ts_ms`` or an unparseable day, with a reason."""
     return src.load_badge_swipes(spark, tables.table_path(data_dir, "badge_swipes")).quarantine
@@ -217,6 +240,17 @@ SELECT emp_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS
        sum(swipes) AS swipes, sum(span_minutes) AS span_minutes, sum(inside_minutes) AS inside_minutes
 FROM d GROUP BY 1, 2"""
 
+DESIGNATION_HISTORY_SQL = f"""WITH {SWIPES_CTE},
+marked AS (SELECT *, designation IS DISTINCT FROM lag(designation) OVER (PARTITION BY emp_id ORDER BY ts_ms, designation) AS changed FROM s),
+numbered AS (SELECT *, sum(CAST(changed AS INT)) OVER (PARTITION BY emp_id ORDER BY ts_ms, designation ROWS UNBOUNDED PRECEDING) AS period
+             FROM marked)
+SELECT emp_id, designation, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, count(*) AS n_swipes
+FROM numbered GROUP BY emp_id, designation, period"""
+
+BADGE_ARCHIVE_JOB_SQL = f"""WITH {SWIPES_CTE}
+SELECT day, count(*) AS n_swipes, count(DISTINCT emp_id) AS n_employees, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM s GROUP BY day"""
+
 PEAK_HEADCOUNT_DAILY_SQL = f"""WITH {SWIPES_CTE},
 o AS (SELECT emp_id, day, ts_ms, row_number() OVER w AS rn, lead(ts_ms) OVER w AS until
       FROM s WINDOW w AS (PARTITION BY emp_id, day ORDER BY ts_ms)),

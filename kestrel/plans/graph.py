@@ -50,6 +50,11 @@ def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hero_influence(tables.hero_graph(spark, data_dir), tables.hero_names(spark, data_dir))
 
 
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All heroes with the share of their neighbours that are linked to each other."""
+    return ops.hero_clustering(tables.hero_graph(spark, data_dir), tables.hero_names(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ADJACENCY_CTE = r"""adj AS (
@@ -80,3 +85,13 @@ TOP_CONNECTED_NODES_SQL = f"""WITH {ADJACENCY_CTE}, {NAMES_CTE}, {DEGREE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY deg.degree DESC, deg.node_id DESC) AS INTEGER) AS rank,
        deg.node_id, hn.name, deg.degree
 FROM deg LEFT JOIN hn USING (node_id) ORDER BY rank LIMIT 10"""
+HERO_CLUSTERING_SQL = f"""WITH {ADJACENCY_CTE}, {NAMES_CTE},
+listed AS (SELECT node_id AS a, unnest(neighbors) AS b FROM adj),
+links AS (SELECT a, b FROM listed WHERE a <> b UNION SELECT b, a FROM listed WHERE a <> b),
+nodes AS (SELECT node_id FROM adj UNION SELECT b FROM listed),
+deg AS (SELECT a AS node_id, count(*) AS n FROM links GROUP BY a),
+tri AS (SELECT x.a AS node_id, count(*) AS n
+        FROM links x JOIN links y ON y.a = x.a AND y.b > x.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT nodes.node_id, hn.name, coalesce(deg.n, 0) AS n_neighbors, coalesce(tri.n, 0) AS n_triangles,
+       CASE WHEN deg.n > 1 THEN coalesce(tri.n, 0) / (deg.n * (deg.n - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN deg USING (node_id) LEFT JOIN tri USING (node_id) LEFT JOIN hn USING (node_id)"""
