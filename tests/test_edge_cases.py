@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel import sources as src
-from kestrel.operators import attendance, graph, ratings, reports, splits, text
+from kestrel.operators import approx, attendance, graph, ratings, reports, splits, text
+from kestrel.plans import ratings as ratings_plans
 from kestrel.plans.splits import check_test_sets
 from kestrel.session import keep_table_counted
 
@@ -353,3 +355,30 @@ def test_rating_trend_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == [(dt.date(2026, 2, 1), 1), (dt.date(2026, 3, 1), 1)]
     assert results[1] == results[0] and results[2] == results[0]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_films_are_summed_where_they_are_made(spark):
+    """Pairs far outnumber the ratings, so nothing is shuffled by both films of a pair."""
+    plan = _plan(ratings.item_similarity(_ratings(spark), pairs_per_key=1))
+    keys = [found.split(", ")[:-1] for found in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+    assert keys and all(len(found) == 1 for found in keys), keys
+
+
+@pytest.mark.parametrize("popular_rows", [0, 2, 50_000])
+def test_pair_sums_with_unusual_ids_and_ratings(spark, popular_rows):
+    """Ids of any size and ratings that are no whole numbers, repeated ones too, keep their exact sums."""
+    ids = [-70_000, -1, 0, 65_535, 65_536, 2**40 + 5]
+    rows = [(u, i, float(u) + n / 8 - 40_000 * (n == 3)) for u in (1, 2, 3) for n, i in enumerate(ids)] + [(1, 0, 2.5)]
+    want = {}
+    for u, i, r in rows:
+        for v, j, s in rows:
+            if u == v and i < j:
+                old = want.get((i, j), (0.0, 0.0, 0.0, 0))
+                want[i, j] = (old[0] + r * s, old[1] + r * r, old[2] + s * s, old[3] + 1)
+    frame = _ratings(spark, rows)
+    got = ratings.joined_films(ratings.user_item_sums(frame), ratings.popular_films(frame, popular_rows), pairs_per_key=7)
+    assert {(r.item_a, r.item_b): (r.sxy, r.sxx, r.syy, r.strength) for r in got.collect()} == want
