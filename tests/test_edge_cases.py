@@ -382,3 +382,9 @@ def test_pair_sums_with_unusual_ids_and_ratings(spark, popular_rows):
     frame = _ratings(spark, rows)
     got = ratings.joined_films(ratings.user_item_sums(frame), ratings.popular_films(frame, popular_rows), pairs_per_key=7)
     assert {(r.item_a, r.item_b): (r.sxy, r.sxx, r.syy, r.strength) for r in got.collect()} == want
+
+
+def test_added_pairs_are_sorted_with_the_shuffle_that_sums_them(spark):
+    sums = ratings.pair_sums(_ratings(spark))
+    saved, added = keep_table_counted(sums, "saved")[0], keep_table_counted(sums, "added")[0]
+    assert _plan(ratings.joined_pair_sums(saved, added).orderBy("item_a", "item_b")).count("Exchange") == 1
