@@ -388,3 +388,12 @@ def test_added_pairs_are_sorted_with_the_shuffle_that_sums_them(spark):
     sums = ratings.pair_sums(_ratings(spark))
     saved, added = keep_table_counted(sums, "saved")[0], keep_table_counted(sums, "added")[0]
     assert _plan(ratings.joined_pair_sums(saved, added).orderBy("item_a", "item_b")).count("Exchange") == 1
+
+
+def test_similarities_are_kept_before_they_are_sorted(spark, small_dir, monkeypatch):
+    """A sort reads its input twice, which would make all pairs twice."""
+    seen = []
+    write = src.write_similarities
+    monkeypatch.setattr(src, "write_similarities", lambda sims, *rest: (seen.append(_plan(sims)), write(sims, *rest)))
+    assert ratings_plans.write_similarities(spark, small_dir).count() > 0
+    assert len(seen) == 1 and "Aggregate" not in seen[0]
