@@ -384,6 +384,19 @@ def test_pair_sums_with_unusual_ids_and_ratings(spark, popular_rows):
     assert {(r.item_a, r.item_b): (r.sxy, r.sxx, r.syy, r.strength) for r in got.collect()} == want
 
 
+def test_ranks_in_few_groups_join_without_a_shuffle(spark):
+    """A join by group would bring all rows of a group to one task."""
+    rows = spark.createDataFrame([("x", n) for n in range(9)] + [("y", n) for n in range(4)], "name string, n int")
+    ranked = splits.rank_within_groups(rows, ["name"], [F.col("n").desc()], few_groups=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(ranked)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {(r.name, r.n): r.rn for r in ranked.collect()} == (
+        {("x", n): 9 - n for n in range(9)} | {("y", n): 4 - n for n in range(4)})
+
+
 def test_added_pairs_are_sorted_with_the_shuffle_that_sums_them(spark):
     sums = ratings.pair_sums(_ratings(spark))
     saved, added = keep_table_counted(sums, "saved")[0], keep_table_counted(sums, "added")[0]
