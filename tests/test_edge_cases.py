@@ -410,3 +410,10 @@ def test_similarities_are_kept_before_they_are_sorted(spark, small_dir, monkeypa
     monkeypatch.setattr(src, "write_similarities", lambda sims, *rest: (seen.append(_plan(sims)), write(sims, *rest)))
     assert ratings_plans.write_similarities(spark, small_dir).count() > 0
     assert len(seen) == 1 and "Aggregate" not in seen[0]
+
+
+def test_both_films_of_a_pair_come_from_one_reading(spark):
+    sims = spark.createDataFrame([(1, 2, 0.99, 60), (1, 3, 0.5, 60)], "item_a bigint, item_b bigint, score double, strength bigint")
+    both = ratings.both_ways(sims, 0.97, 50)
+    assert "Union" not in _plan(both)
+    assert sorted(map(tuple, both.collect())) == [(1, 2, 0.99, 60), (2, 1, 0.99, 60)]
