@@ -1,7 +1,8 @@
 """Sketch-based variants of the ratings queries.
 
-The sketches are Spark's built-in mergeable aggregates (HyperLogLog++),
-computed per task and merged, so no key's rows are gathered in one place.
+The sketches are Spark's built-in mergeable aggregates (HyperLogLog++).  A
+sketch takes far more room than a film's few ratings, so the ratings are dealt
+out by film first: each film then has one sketch, not one in every task.
 """
 
 from __future__ import annotations
@@ -15,5 +16,5 @@ RATERS_RSD = 0.01
 
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     """``item_id, n_users_est``: sketched number of distinct raters per film."""
-    return ratings.groupBy("item_id").agg(
+    return ratings.repartition("item_id").groupBy("item_id").agg(
         F.approx_count_distinct("user_id", RATERS_RSD).cast("bigint").alias("n_users_est"))

@@ -384,6 +384,13 @@ def test_pair_sums_with_unusual_ids_and_ratings(spark, popular_rows):
     assert {(r.item_a, r.item_b): (r.sxy, r.sxx, r.syy, r.strength) for r in got.collect()} == want
 
 
+def test_ratings_are_dealt_out_before_they_are_grouped(spark):
+    """Groups are nearly as many as rows, so a task that reads must not hold them: aggregates stand above the shuffle."""
+    for frame in (approx.approx_distinct_raters(_ratings(spark)),):
+        plan = _plan(frame)
+        assert "Exchange" in plan and plan.rindex("Exchange") > plan.rindex("Aggregate"), plan
+
+
 def test_ranks_in_few_groups_join_without_a_shuffle(spark):
     """A join by group would bring all rows of a group to one task."""
     rows = spark.createDataFrame([("x", n) for n in range(9)] + [("y", n) for n in range(4)], "name string, n int")
