@@ -433,12 +433,11 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """``user_id, n_ratings, n_items, mean_rating`` per user.
 
     ``n_items`` counts distinct films, so it is below ``n_ratings`` for a
-    user with repeated rows.  The distinct count shuffles one row per
-    (user, film) after a map-side reduction.
+    user with repeated rows.  Rows are summed up per user and film first.
     """
-    return ratings.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("item_id").alias("n_items"),
-        F.avg("rating").alias("mean_rating"))
+    return user_item_sums(ratings).groupBy("user_id").agg(
+        F.sum("c").alias("n_ratings"), F.count(F.lit(1)).alias("n_items"),
+        (F.sum("s") / F.sum("c")).alias("mean_rating"))
 
 
 def rating_trend(ratings: DataFrame) -> DataFrame:

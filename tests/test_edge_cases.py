@@ -386,7 +386,7 @@ def test_pair_sums_with_unusual_ids_and_ratings(spark, popular_rows):
 
 def test_ratings_are_dealt_out_before_they_are_grouped(spark):
     """Groups are nearly as many as rows, so a task that reads must not hold them: aggregates stand above the shuffle."""
-    for frame in (approx.approx_distinct_raters(_ratings(spark)),):
+    for frame in (approx.approx_distinct_raters(_ratings(spark)), ratings.user_rating_stats(_ratings(spark))):
         plan = _plan(frame)
         assert "Exchange" in plan and plan.rindex("Exchange") > plan.rindex("Aggregate"), plan
 
