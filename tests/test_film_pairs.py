@@ -32,3 +32,32 @@ def test_pair_sums_of_unusual_ids_and_ratings(spark):
     rows, df = _made_up(spark, [-7, 3, 65535, 65536, 2 ** 24, 2 ** 62], [0.0, 0.5, -1.0, 3.0, 4.0, 254.0, 255.0, 1e6])
     got = {(r.item_a, r.item_b): (r.sxy, r.sxx, r.syy, r.strength) for r in ratings.pair_sums(df, pairs_per_key=20).collect()}
     assert got == _pair_sums(rows)
+
+
+def test_recommendations_are_made_without_a_shuffle_of_votes(spark):
+    rows, df = _made_up(spark, list(range(1, 16)), [1.0, 2.0, 4.0])
+    films = spark.createDataFrame([(1, "One")], "item_id long, title string")
+    found = ratings.user_recommendations(df, films, ratings.item_similarity(df), n=3, min_score=0.8, min_strength=2,
+                                         ratings_per_block=1)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    got = defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: (r.user_id, r.rank)):
+        got[r.user_id].append((r.item_id, round(r.score, 9), r.support))
+        assert r["rank"] == len(got[r.user_id]) and r.title == ("One" if r.item_id == 1 else None)
+
+    near = defaultdict(dict)
+    for r in ratings.item_similarity(df).where("score > 0.8 and strength > 2").collect():
+        near[r.item_a][r.item_b] = near[r.item_b][r.item_a] = r.score
+    given = defaultdict(lambda: defaultdict(list))
+    for user, item, rating, _ in rows:
+        given[user][item].append(rating)
+    for user, own in given.items():
+        votes = defaultdict(list)
+        for item, values in own.items():
+            for other, score in near[item].items():
+                if other not in own:
+                    votes[other].append((score, sum(values) / len(values)))
+        means = {i: (round(sum(s * r for s, r in v) / sum(s for s, _ in v), 9), len(v)) for i, v in votes.items()}
+        assert len(got[user]) == min(3, len(means))
+        assert all(means[item] == (score, support) for item, score, support in got[user])
+        assert [s for _, s, _ in got[user]] == sorted((s for s, _ in means.values()), reverse=True)[:3]
