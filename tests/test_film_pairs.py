@@ -6,7 +6,7 @@ import itertools
 import random
 from collections import defaultdict
 
-from kestrel.operators import ratings
+from kestrel.operators import ratings, recommendation_eval
 
 RATING_SCHEMA = "user_id long, item_id long, rating double, ts_seconds long"
 
@@ -61,3 +61,20 @@ def test_recommendations_are_made_without_a_shuffle_of_votes(spark):
         assert len(got[user]) == min(3, len(means))
         assert all(means[item] == (score, support) for item, score, support in got[user])
         assert [s for _, s, _ in got[user]] == sorted((s for s, _ in means.values()), reverse=True)[:3]
+
+
+def test_evaluation_keeps_only_pairs_above_the_thresholds(spark, monkeypatch):
+    kept = {}
+    keep = recommendation_eval.keep_table
+
+    def counted(df, label):
+        table = keep(df, label)
+        kept[label] = table.count()
+        return table
+
+    monkeypatch.setattr(recommendation_eval, "keep_table", counted)
+    base = [("s", "base", u, i, 4.0) for u in range(5) for i in (1, 2)] + [("s", "base", 9, i, 5.0) for i in range(1, 30)]
+    sets = spark.createDataFrame([*base, ("s", "test", 0, 3, 5.0)], "set_name string, split string, user_id long, item_id long, rating double")
+    got = recommendation_eval.recommendation_eval(sets, ["s"], min_strength=3).collect()
+    assert [tuple(r) for r in got] == [("s", 1, 1, 0, 1)]
+    assert [n for label, n in kept.items() if label != "rated-films"] == [1]
