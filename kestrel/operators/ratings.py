@@ -103,19 +103,6 @@ def user_item_sums(ratings: DataFrame) -> DataFrame:
         F.sum(F.col("rating") * F.col("rating")).alias("q"))
 
 
-def _factored_sums(part: str = "") -> list[Column]:
-    """The pair sums over users, from the per-film sums ``c``, ``s`` and ``q`` whose names end in ``part``."""
-    def total(a: str, b: str, name: str) -> Column:
-        return F.sum(F.col(f"{a}{part}_a") * F.col(f"{b}{part}_b")).alias(f"{name}{part}")
-
-    return [total("s", "s", "sxy"), total("q", "c", "sxx"), total("c", "q", "syy"), total("c", "c", "strength")]
-
-
-def _side(sums: DataFrame, suffix: str, user: str = "user_id") -> DataFrame:
-    return sums.select(F.col("user_id").alias(user), F.col("item_id").alias(f"item_{suffix}"),
-                       *[F.col(c).alias(f"{c}_{suffix}") for c in ("c", "s", "q")])
-
-
 def scored(sums: DataFrame, *keys: str, part: str = "") -> DataFrame:
     """``keys``, ``score`` and ``strength`` from the pair sums whose names end in ``part``."""
     return sums.select(*keys, cosine_score(*[F.col(f"{c}{part}") for c in ("sxy", "sxx", "syy")]).alias("score"),
@@ -261,18 +248,20 @@ def _rank_order(score: str = "score", strength: str = "strength", neighbour: str
 def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
     """``anchor, item_id, score, strength`` of every film co-rated with one anchor film.
 
-    Scores only the pairs that contain the anchor: only its raters' rows
-    are summed up, and the anchor's are joined to the others of the same users.  Scores equal
-    :func:`item_similarity`'s: both use the same per-user sums and the
+    Scores only the pairs that contain the anchor.  Its ratings are summed up per rater, and every
+    other row of a rater adds to the sums of its film at once, so no task holds groups of users and films.  Scores equal
+    :func:`item_similarity`'s: the sums over row pairs are the same and the
     cosine is symmetric.  ``anchor`` carries the anchor id as data, for
     lookups keyed by it.
     """
-    raters = ratings.filter(F.col("item_id") == F.lit(item_id)).select("user_id").distinct()
-    sums = user_item_sums(ratings.join(raters, "user_id", "left_semi"))
-    anchor = _side(sums.filter(F.col("item_id") == F.lit(item_id)), "a", user="anchor_user")
-    others = _side(sums.filter(F.col("item_id") != F.lit(item_id)), "b")
-    joined = anchor.join(others, F.col("anchor_user") == F.col("user_id"), "inner")
-    totals = joined.groupBy(F.col("item_a").alias("anchor"), F.col("item_b").alias("item_id")).agg(*_factored_sums())
+    rating = F.col("rating")
+    anchor = (ratings.filter(F.col("item_id") == F.lit(item_id)).groupBy("user_id")
+              .agg(F.max("item_id").alias("anchor"), F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"),
+                   F.sum(rating * rating).alias("q")))
+    others = ratings.filter(F.col("item_id") != F.lit(item_id)).select("user_id", "item_id", "rating")
+    totals = others.join(anchor, "user_id").groupBy("anchor", "item_id").agg(
+        F.sum(F.col("s") * rating).alias("sxy"), F.sum("q").alias("sxx"), F.sum(F.col("c") * rating * rating).alias("syy"),
+        F.sum("c").alias("strength"))
     return scored(totals, "anchor", "item_id")
 
 

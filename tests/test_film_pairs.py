@@ -78,3 +78,13 @@ def test_evaluation_keeps_only_pairs_above_the_thresholds(spark, monkeypatch):
     got = recommendation_eval.recommendation_eval(sets, ["s"], min_strength=3).collect()
     assert [tuple(r) for r in got] == [("s", 1, 1, 0, 1)]
     assert [n for label, n in kept.items() if label != "rated-films"] == [1]
+
+
+def test_anchored_search_holds_no_group_per_user_and_film(spark):
+    rows, df = _made_up(spark, [1, 2, 3, 4, 5], [0.5, 2.0, 4.0])
+    found = ratings.anchored_neighbours(df, 3)
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert grouped and not any("user_id" in line.split("]")[0] and "item_id" in line.split("]")[0] for line in grouped)
+    sums = {(a if b == 3 else b): x for (a, b), x in _pair_sums(rows).items() if 3 in (a, b)}
+    got = {r.item_id: (round(r.score, 9), r.strength) for r in found.collect()}
+    assert got == {i: (round(xy / (xx ** 0.5 * yy ** 0.5), 9), n) for i, (xy, xx, yy, n) in sums.items()}
