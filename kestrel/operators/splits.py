@@ -11,10 +11,13 @@ partition, and a running total of those few counts added back.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import materialize
+from kestrel.session import keep_table, materialize
 
 K_FOLDS = 5
 # Per-user holdout sets: rows start..stop of each user, capped globally.
@@ -63,6 +66,11 @@ def global_positions(df: DataFrame, order: list[Column], pos: str = "pos", total
             .drop("_part", "_offset", "_mid", "_tie"))
 
 
+def _day() -> Column:
+    """A number that never falls in the order ``O``: the day of a row, and for rows without a time one before all days."""
+    return F.coalesce(F.floor(F.col("ts_seconds") / 86400).cast("long"), F.lit(-2 ** 62))
+
+
 def kfold_split(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     """Every row once per fold: the input columns, ``fold`` and ``split``.
 
@@ -106,30 +114,63 @@ def user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: i
     return holdout_sets(ratings, {"holdout": (start, stop)}, max_test).drop("set_name")
 
 
-def holdout_sets(ratings: DataFrame, sets: dict[str, tuple[int, int]] | None = None,
-                 max_test: int = HOLDOUT_MAX_TEST) -> DataFrame:
-    """The holdout sets (``ua``: rows 1-10 of each user, ``ub``: 11-20) with ``set_name``.
+def held_out(ratings: DataFrame, sets: dict[str, tuple[int, int]] | None = None,
+             max_test: int = HOLDOUT_MAX_TEST) -> DataFrame:
+    """Every row once, with a boolean column for each set that tells whether the row is held out for testing.
 
-    One numbering of each user's rows serves all sets.  Under a cap, only the
-    eligible rows are ranked again, to find each set's last test row; every
-    row is then compared with that one.
+    One numbering of each user's rows serves all sets.  Under a cap, the eligible rows are
+    counted per day, and only those of the day in which the cap is reached are ranked, to find each
+    set's last test row; every row is then compared with that one.
     """
-    by_user = rank_within_groups(ratings.select(*RATING_COLUMNS), ["user_id"],
-                                 [c for i, c in enumerate(rating_order()) if i != 1]).withColumnRenamed("_gpos", "_row")
-    bounds = F.array(*[F.struct(F.lit(name).alias("set_name"), F.col("rn").between(start, stop).alias("_eligible"))
-                       for name, (start, stop) in (sets or HOLDOUT_SETS).items()])
-    rows = by_user.select(*RATING_COLUMNS, "_row", F.inline(bounds))
-    test = F.col("_eligible")
+    sets = sets or HOLDOUT_SETS
+    own = Window.partitionBy("user_id").orderBy(*[c for i, c in enumerate(rating_order()) if i != 1])
+    rows = ratings.select(*RATING_COLUMNS, F.row_number().over(own).alias("_rn"))
+    eligible = {name: F.col("_rn").between(start, stop) for name, (start, stop) in sets.items()}
     if max_test > 0:
-        # Structs compare field by field, nulls first, as O does; the row number tells equal rows apart.
-        place = F.struct("ts_seconds", "user_id", "item_id", "rating", "_row")
-        ranked = rank_within_groups(rows.filter("_eligible").select("set_name", place.alias("_place")), ["set_name"],
-                                    [F.col("_place").asc()], few_groups=True)
-        # At most one row per set.
-        last = ranked.filter(F.col("rn") == max_test).select("set_name", F.col("_place").alias("_last"))
-        rows = rows.join(F.broadcast(last), "set_name", "left")
-        test = test & (F.col("_last").isNull() | (place <= F.col("_last")))
-    return rows.select(*RATING_COLUMNS, F.when(test, F.lit("test")).otherwise(F.lit("base")).alias("split"), "set_name")
+        rows = keep_table(rows, "numbered-ratings")
+        for name, last in _last_test_rows(rows, eligible, max_test).items():
+            eligible[name] &= _place() <= last
+    return rows.select(*RATING_COLUMNS, *[test.alias(name) for name, test in eligible.items()])
+
+
+def _place() -> Column:
+    """A row's place in ``O``.  Structs compare field by field, nulls first; the number among the user's rows tells equal rows apart."""
+    return F.struct("ts_seconds", "user_id", "item_id", "rating", "_rn")
+
+
+def _last_test_rows(rows: DataFrame, eligible: dict[str, Column], max_test: int) -> dict[str, Column]:
+    """The place of the ``max_test``-th eligible row of each set that has so many."""
+    # One row per day: a window over all of them is tiny.
+    days = rows.groupBy(_day().alias("day")).agg(*[F.count_if(test).alias(name) for name, test in eligible.items()])
+    ends = days.select("day", *[F.struct(F.col(name).alias("n"), F.sum(name).over(Window.orderBy("day")).alias("end")).alias(name)
+                                for name in eligible])
+    full = {}
+    for name in eligible:
+        n, end = F.col(f"{name}.n"), F.col(f"{name}.end")
+        for r in ends.where((end >= max_test) & (end - n < max_test)).select("day", (max_test - end + n).alias("wanted")).collect():
+            full[name] = r
+    if not full:
+        return {}
+    marks = {name: eligible[name] & (_day() == r.day) for name, r in full.items()}
+    marked = rows.where(reduce(Column.__or__, marks.values())).select(_place().alias("place"), F.explode(F.array_compact(
+        F.array(*[F.when(mark, F.lit(name)) for name, mark in marks.items()]))).alias("set_name"))
+    ranked = rank_within_groups(marked, ["set_name"], [F.col("place").asc()], few_groups=True)
+    wanted = reduce(Column.__or__, [(F.col("set_name") == name) & (F.col("rn") == r.wanted) for name, r in full.items()])
+    kinds = dict(rows.dtypes)
+    return {r.set_name: F.struct(*[F.lit(value).cast(kinds[name]).alias(name) for name, value in r.place.asDict().items()])
+            for r in ranked.where(wanted).select("set_name", "place").collect()}
+
+
+def holdout_splits(names: Iterable[str] = tuple(HOLDOUT_SETS)) -> Column:
+    """``split, set_name`` of a row of :func:`held_out` in each set, as an array."""
+    return F.array(*[F.struct(F.when(F.col(name), F.lit("test")).otherwise(F.lit("base")).alias("split"), F.lit(name).alias("set_name"))
+                     for name in names])
+
+
+def holdout_sets(ratings: DataFrame, sets: dict[str, tuple[int, int]] | None = None,
+                 max_test: int = HOLDOUT_MAX_TEST) -> DataFrame:
+    """The holdout sets (``ua``: rows 1-10 of each user, ``ub``: 11-20): every row once per set, with ``split`` and ``set_name``."""
+    return held_out(ratings, sets, max_test).select(*RATING_COLUMNS, F.inline(holdout_splits(sets or HOLDOUT_SETS)))
 
 
 # Damping of the item and user biases: a film or user with few base rows is
