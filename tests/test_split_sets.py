@@ -51,3 +51,14 @@ def test_holdout_sets_share_one_numbering_and_stop_at_the_cap(rated, max_test):
     assert Counter(map(tuple, got.collect())) == want
     # Users are gathered once, and what follows reads the numbered rows.
     assert "Join" not in _plan(got)
+
+
+def test_sets_are_written_in_order_from_one_sort(spark, rated, tmp_path):
+    rows, df = rated
+    sets = F.array(*[F.struct(F.lit(name).alias("name")) for name in ("x", "y")])
+    src.write_sets(df, str(tmp_path / "sets"), splits.RATING_COLUMNS, sets, ["name"], ["user_id", "item_id"], rows_per_task=15)
+    for name in ("x", "y"):
+        files = sorted(glob.glob(os.path.join(tmp_path, "sets", f"name={name}", "*.parquet")))
+        kept = [tuple(r.values()) for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+        assert len(files) > 1 and Counter(kept) == Counter(rows)
+        assert [r[:2] for r in kept] == sorted(r[:2] for r in rows)
