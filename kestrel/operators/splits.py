@@ -72,9 +72,30 @@ def _day() -> Column:
 
 
 def fold_blocks(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
-    """Every row once with its ``block`` 1 to ``k``: contiguous in order ``O``, sizes at most one apart."""
-    positioned = global_positions(ratings.select(*RATING_COLUMNS), rating_order())
-    return positioned.select(*RATING_COLUMNS, (F.floor((F.col("pos") - 1) * F.lit(k) / F.col("n_total")) + 1).cast("int").alias("block"))
+    """Every row once with its ``block`` 1 to ``k``: contiguous in order ``O``, sizes at most one apart.
+
+    Rows are counted per day.  Nearly all days lie in one block as a whole, so only the
+    rows of the few days in which a block begins are sorted and numbered.
+    """
+    rows = ratings.select(*RATING_COLUMNS)
+    # One row per day: a window over all of them is tiny.
+    days = rows.groupBy(_day().alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    ends = days.select("day", "n", F.sum("n").over(Window.orderBy("day")).alias("end"),
+                       F.sum("n").over(Window.partitionBy()).alias("total"))
+    block = F.col("block")
+    begin = F.ceil((block - 1) * F.col("total") / k)
+    begins = (ends.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(k))))
+              .where((begin < F.col("end")) & (begin >= F.col("end") - F.col("n")))
+              .select("day", "block", (F.col("end") - F.col("n")).alias("before"), "total", begin.alias("begin")).collect())
+    cut = {r.day: r.before for r in begins if r.begin > r.before}
+    whole = sum((F.when(_day() >= r.day, 1).otherwise(0) for r in begins), F.lit(0)).cast("int")
+    if not cut:
+        return rows.withColumn("block", whole)
+    in_cut = _day().isin(list(cut))
+    before = F.element_at(F.create_map(*[F.lit(x) for pair in cut.items() for x in pair]), F.col("day"))
+    placed = rank_within_groups(rows.where(in_cut).withColumn("day", _day()), ["day"], rating_order(), few_groups=True)
+    numbered = placed.select(*RATING_COLUMNS, (F.floor((before + F.col("rn") - 1) * k / begins[0].total) + 1).cast("int").alias("block"))
+    return rows.where(~in_cut).withColumn("block", whole).unionByName(numbered)
 
 
 def fold_split(fold: int) -> Column:

@@ -35,6 +35,13 @@ def _plan(df):
     return df._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("k", [1, 4, 5, 200])
+def test_folds_follow_the_order_of_all_rows(rated, k):
+    rows, df = rated
+    want = Counter((*row, p * k // len(rows) + 1) for p, row in enumerate(sorted(rows, key=_order)))
+    assert Counter(map(tuple, splits.fold_blocks(df, k).collect())) == want
+
+
 @pytest.mark.parametrize("max_test", [0, 1, 17, 40, 1000])
 def test_holdout_sets_share_one_numbering_and_stop_at_the_cap(rated, max_test):
     rows, df = rated
