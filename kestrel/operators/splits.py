@@ -207,47 +207,51 @@ ITEM_DAMPING = 10.0
 USER_DAMPING = 10.0
 
 
-def evaluate_bias_model(labelled: DataFrame, group: str) -> DataFrame:
+def evaluate_bias_model(rows: DataFrame, group: str, tests: dict[object, Column]) -> DataFrame:
     """``group, n_test, rmse, baseline_rmse`` of a damped bias predictor per group.
 
-    For each group (a fold or a holdout set) the predictor is fitted on its
-    ``base`` rows: the mean rating, plus a damped mean residual per film,
+    ``rows`` has every rating once, and ``tests`` tells for each group (a fold or a holdout
+    set) which of them are test rows; the others are its base.  The predictor is fitted on the
+    base rows: the mean rating, plus a damped mean residual per film,
     plus a damped mean residual per user; predictions are clipped to the
     range of base ratings and missing biases count 0.  The baseline predicts
-    the base mean for every test row.  All groups are fitted in the same
-    grouped aggregations.
+    the base mean for every test row.  All groups are fitted side by side, so
+    ratings are not repeated for each group.
     """
-    base = labelled.filter(F.col("split") == "base")
-    test = labelled.filter(F.col("split") == "test")
-    # One row per group (a handful): safe to broadcast.
-    mean = base.groupBy(group).agg(F.avg("rating").alias("mu"), F.min("rating").alias("lo"),
-                                   F.max("rating").alias("hi"))
-    based = base.join(F.broadcast(mean), group, "inner")
-    item = based.groupBy(group, "item_id").agg(
-        (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + F.lit(ITEM_DAMPING))).alias("bi"))
-    user = (based.join(item, [group, "item_id"], "inner")
-            .groupBy(group, "user_id").agg(
-                (F.sum(F.col("rating") - F.col("mu") - F.col("bi")) / (F.count(F.lit(1)) + F.lit(USER_DAMPING)))
-                .alias("bu")))
-    raw = F.col("mu") + F.coalesce(F.col("bi"), F.lit(0.0)) + F.coalesce(F.col("bu"), F.lit(0.0))
-    predicted = (test.join(F.broadcast(mean), group, "inner")
-                 .join(item, [group, "item_id"], "left")
-                 .join(user, [group, "user_id"], "left")
-                 .select(group, "rating", "mu", F.least(F.greatest(raw, F.col("lo")), F.col("hi")).alias("pred")))
-    return (predicted.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg((F.col("rating") - F.col("pred")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("rating") - F.col("mu")) ** 2)).alias("baseline_rmse"))
-        .orderBy(group))
+    rating, each = F.col("rating"), list(enumerate(tests.values()))
+    found = rows.agg(*[measure(F.when(~test, rating)).alias(f"{name}{i}") for i, test in each
+                       for name, measure in (("mu", F.avg), ("lo", F.min), ("hi", F.max))]).first()
+    known = {name: F.lit(value).cast("double") for name, value in found.asDict().items()}
+
+    def damped(test: Column, residual: Column, damping: float, over: Callable[[Column], Column] = lambda total: total) -> Column:
+        total, n = over(F.sum(F.when(~test, residual))), over(F.count(F.when(~test, 1)))
+        return F.coalesce(total / (n + F.lit(damping)), F.lit(0.0))
+
+    films = rows.groupBy("item_id").agg(*[damped(test, rating - known[f"mu{i}"], ITEM_DAMPING).alias(f"film{i}") for i, test in each])
+    own = Window.partitionBy("user_id")
+    biased = rows.join(films, "item_id").select("*", *[
+        damped(test, rating - known[f"mu{i}"] - F.col(f"film{i}"), USER_DAMPING, lambda total: total.over(own)).alias(f"user{i}")
+        for i, test in each])
+
+    def errors(i: int, name: object, test: Column) -> Column:
+        raw = known[f"mu{i}"] + F.col(f"film{i}") + F.col(f"user{i}")
+        predicted = F.least(F.greatest(raw, known[f"lo{i}"]), known[f"hi{i}"])
+        return F.struct(F.lit(name).alias(group), F.count(F.when(test, 1)).alias("n_test"), *[
+            F.sqrt(F.avg(F.when(test, (rating - value) ** 2))).alias(label)
+            for label, value in (("rmse", predicted), ("baseline_rmse", known[f"mu{i}"]))])
+
+    every = biased.agg(F.array(*[errors(i, name, test) for i, (name, test) in enumerate(tests.items())]).alias("groups"))
+    # A group without base or without test rows has no error.
+    return every.select(F.inline("groups")).where("baseline_rmse IS NOT NULL").orderBy(group)
 
 
 def fold_rating_model_eval(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     """``fold, n_test, rmse, baseline_rmse``: k-fold cross-validation of the bias predictor."""
-    return evaluate_bias_model(kfold_split(ratings, k), "fold").select(
-        F.col("fold").cast("int"), "n_test", "rmse", "baseline_rmse")
+    rows = fold_blocks(ratings, k).select("user_id", "item_id", "rating", "block")
+    return evaluate_bias_model(rows, "fold", {fold: F.col("block") == fold for fold in range(1, k + 1)})
 
 
 def holdout_model_eval(ratings: DataFrame, max_test: int = HOLDOUT_MAX_TEST) -> DataFrame:
     """``set_name, n_test, rmse, baseline_rmse`` on the per-user holdout sets."""
-    return evaluate_bias_model(holdout_sets(ratings, max_test=max_test), "set_name").select(
-        "set_name", "n_test", "rmse", "baseline_rmse")
+    rows = held_out(ratings, max_test=max_test).drop("ts_seconds")
+    return evaluate_bias_model(rows, "set_name", {name: F.col(name) for name in HOLDOUT_SETS})

@@ -60,6 +60,30 @@ def test_holdout_sets_share_one_numbering_and_stop_at_the_cap(rated, max_test):
     assert "Join" not in _plan(got)
 
 
+def test_ratings_are_not_repeated_for_each_fold_of_an_evaluation(rated):
+    rows, df = rated
+    found = splits.fold_rating_model_eval(df, 3)
+    assert "explode" not in _plan(found) and _plan(found).count("Generate inline(groups") == _plan(found).count("Generate inline(")
+    blocks = [tuple(r) for r in splits.fold_blocks(df, 3).collect()]
+    for r in found.collect():
+        base, test = [b for b in blocks if b[4] != r.fold], [b for b in blocks if b[4] == r.fold]
+        mean = sum(b[2] for b in base) / len(base)
+
+        def damped(at, residuals, damping):
+            sums = defaultdict(lambda: [0.0, damping])
+            for b, residual in zip(base, residuals, strict=True):
+                sums[b[at]][0] += residual
+                sums[b[at]][1] += 1
+            return defaultdict(float, {key: total / n for key, (total, n) in sums.items()})
+
+        film = damped(1, [b[2] - mean for b in base], splits.ITEM_DAMPING)
+        user = damped(0, [b[2] - mean - film[b[1]] for b in base], splits.USER_DAMPING)
+        errors = [b[2] - min(max(mean + film[b[1]] + user[b[0]], 1.0), 5.0) for b in test]
+        assert r.n_test == len(test)
+        assert r.rmse == pytest.approx((sum(e * e for e in errors) / len(test)) ** 0.5)
+        assert r.baseline_rmse == pytest.approx((sum((b[2] - mean) ** 2 for b in test) / len(test)) ** 0.5)
+
+
 def test_sets_are_written_in_order_from_one_sort(spark, rated, tmp_path):
     rows, df = rated
     sets = F.array(*[F.struct(F.lit(name).alias("name")) for name in ("x", "y")])
