@@ -38,6 +38,17 @@ MAX_GENRE_ID = 18
 PAIRS_PER_KEY = 2_000_000
 # Films with more rows than this meet the other films in the tasks of those.
 POPULAR_FILM_ROWS = 50_000
+# Ratings that one task joins with their users at most.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_out(rows: DataFrame, *keys: str, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to a task for every ``rows_per_task``, so that tasks need no more memory on larger tables.
+
+    If the session's own number of shuffle partitions is enough for that, dealing out is left to Spark.
+    """
+    tasks = math.ceil(n_rows / rows_per_task)
+    return rows.repartition(tasks, *keys) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -245,7 +256,7 @@ def _rank_order(score: str = "score", strength: str = "strength", neighbour: str
     return [F.col(score).desc(), F.col(strength).desc(), F.col(neighbour).asc()]
 
 
-def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
+def anchored_neighbours(ratings: DataFrame, item_id: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``anchor, item_id, score, strength`` of every film co-rated with one anchor film.
 
     Scores only the pairs that contain the anchor.  Its ratings are summed up per rater, and every
@@ -259,6 +270,9 @@ def anchored_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
               .agg(F.max("item_id").alias("anchor"), F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"),
                    F.sum(rating * rating).alias("q")))
     others = ratings.filter(F.col("item_id") != F.lit(item_id)).select("user_id", "item_id", "rating")
+    n_rows = ratings.count()
+    # Both sides, or Spark may keep to the fewer tasks of one.
+    others, anchor = (dealt_out(side, "user_id", n_rows=n_rows, rows_per_task=rows_per_task) for side in (others, anchor))
     totals = others.join(anchor, "user_id").groupBy("anchor", "item_id").agg(
         F.sum(F.col("s") * rating).alias("sxy"), F.sum("q").alias("sxx"), F.sum(F.col("c") * rating * rating).alias("syy"),
         F.sum("c").alias("strength"))
