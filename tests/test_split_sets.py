@@ -93,3 +93,10 @@ def test_sets_are_written_in_order_from_one_sort(spark, rated, tmp_path):
         kept = [tuple(r.values()) for f in files for r in pq.ParquetFile(f).read().to_pylist()]
         assert len(files) > 1 and Counter(kept) == Counter(rows)
         assert [r[:2] for r in kept] == sorted(r[:2] for r in rows)
+
+
+def test_large_tables_are_dealt_out_to_more_tasks(spark, rated):
+    rows, df = rated
+    few, many = (rating_ops.anchored_neighbours(df, 3, rows_per_task=n) for n in (1000, 2))
+    assert "RepartitionByExpression [user_id" in _plan(many) and "RepartitionByExpression [user_id" not in _plan(few)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
