@@ -503,7 +503,8 @@ def audience_rating_report(ratings: DataFrame, users: DataFrame) -> DataFrame:
                     (F.col("total") / F.col("n_ratings")).alias("mean_rating")))
 
 
-def top_films_by_audience(ratings: DataFrame, users: DataFrame, films: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_films_by_audience(ratings: DataFrame, users: DataFrame, films: DataFrame, k: int = TOP_K,
+                          rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``age_band, occupation, rank, item_id, title, n_ratings``: each audience's ``k`` most rated films.
 
     Audiences are those of :func:`audience_rating_report`; the smaller ``item_id`` wins a tie.
@@ -511,8 +512,11 @@ def top_films_by_audience(ratings: DataFrame, users: DataFrame, films: DataFrame
     the shuffle, so the largest audience reaches its task as a few rows from each other task.
     """
     audience = ["age_band", "occupation"]
-    counts = (ratings.select("user_id", "item_id").join(audiences(users), "user_id", "left")
-              .groupBy(*audience, "item_id").agg(F.count(F.lit(1)).alias("n_ratings")))
+    size = {"n_rows": ratings.count(), "rows_per_task": rows_per_task}
+    # Both sides, or Spark may keep to the fewer tasks of one.
+    own, profiles = (dealt_out(side, "user_id", **size) for side in (ratings.select("user_id", "item_id"), audiences(users)))
+    rated = own.join(profiles, "user_id", "left")
+    counts = dealt_out(rated, *audience, "item_id", **size).groupBy(*audience, "item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     order = Window.partitionBy(*audience).orderBy(F.col("n_ratings").desc(), "item_id")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return (top.join(films.select("item_id", "title"), "item_id", "left")

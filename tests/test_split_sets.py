@@ -97,6 +97,11 @@ def test_sets_are_written_in_order_from_one_sort(spark, rated, tmp_path):
 
 def test_large_tables_are_dealt_out_to_more_tasks(spark, rated):
     rows, df = rated
+    films = spark.createDataFrame([(1, "One")], "item_id long, title string")
+    users = spark.createDataFrame([(u, 20 + u % 3 * 10, "cook") for u in range(1, 10)], "user_id long, age int, occupation string")
+    few, many = (rating_ops.top_films_by_audience(df, users, films, k=2, rows_per_task=n) for n in (1000, 2))
+    assert "RepartitionByExpression [user_id" in _plan(many) and "RepartitionByExpression [user_id" not in _plan(few)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
     few, many = (rating_ops.anchored_neighbours(df, 3, rows_per_task=n) for n in (1000, 2))
     assert "RepartitionByExpression [user_id" in _plan(many) and "RepartitionByExpression [user_id" not in _plan(few)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
