@@ -128,8 +128,9 @@ def resolve_films(raw: DataFrame) -> DataFrame:
 
     A line with a single field (null title) is skipped.  When an id repeats,
     the row with the greatest title wins, then the greatest url; all of the
-    winning row's columns come with it.  ``max`` over a struct is an ordinary
-    aggregate, so it is combined map-side before the shuffle.
+    winning row's columns come with it.  ``max`` over a struct sorts the whole
+    rows, and few ids repeat, so the catalogue is dealt out by id first: however
+    few files it has, a task then sorts only its share.
 
     The winner's title is simply the greatest title (the struct compares the
     title first), so it is its own aggregate: a query that only needs
@@ -138,7 +139,7 @@ def resolve_films(raw: DataFrame) -> DataFrame:
     """
     rest = [c for c in FILM_COLUMNS + FLAG_COLUMNS if c not in ("item_id", "title", "url")]
     best = F.max(F.struct("title", "url", *rest)).alias("best")
-    return (raw.filter(F.col("title").isNotNull())
+    return (raw.filter(F.col("title").isNotNull()).repartition("item_id")
             .groupBy("item_id").agg(F.max("title").alias("title"), best)
             .select("item_id", "title",
                     *[F.col(f"best.{c}").alias(c) for c in FILM_COLUMNS[1:] + FLAG_COLUMNS if c != "title"]))

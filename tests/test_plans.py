@@ -56,3 +56,10 @@ def test_split_positions_use_no_single_partition_window_on_rows(spark, small_dir
     assert "Exchange SinglePartition" in plan or "SinglePartition" not in plan
     # The only single-partition window is over per-partition counts, read from the checkpoint.
     assert "BroadcastHashJoin" in plan
+
+
+def test_film_catalogue_is_dealt_out_before_whole_rows_are_sorted(spark, small_dir):
+    steps = _plan(ratings.read_film_genres(spark, small_dir)).splitlines()
+    dealt = next(n for n, step in enumerate(steps) if "Exchange hashpartitioning(item_id" in step)
+    sorts = [n for n, step in enumerate(steps) if "Sort [item_id" in step]
+    assert sorts and max(sorts) < dealt
