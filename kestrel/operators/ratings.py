@@ -80,16 +80,20 @@ def item_popularity(ratings: DataFrame, films: DataFrame) -> DataFrame:
             .orderBy("n", "item_id"))
 
 
-def co_rating_pairs(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY) -> DataFrame:
+def co_rating_pairs(ratings: DataFrame, pairs_per_key: int = PAIRS_PER_KEY, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``user_id, item_a, item_b, rating_a, rating_b`` for item_a < item_b.
 
     One row per pair of one user's rows on two different films.  This is an
     equi-join on ``user_id`` with the inequality in the join condition, as a
     shuffled sort-merge join, never a broadcast.  A user with many rows is
-    split over several join keys, see :func:`heavy_users`.
+    split over several join keys, see :func:`heavy_users`.  On larger tables the rows are
+    dealt out to more tasks, so that no task sorts more than it can hold.
     """
     a, b = _salted_sides(ratings.select("user_id", "item_id", F.col("rating").alias("r")), ["r"],
                          heavy_users(ratings, pairs_per_key))
+    n_rows = ratings.count()
+    a = dealt_out(a, "user_id", "salt", n_rows=n_rows, rows_per_task=rows_per_task)
+    b = dealt_out(b, "user_b", "salt_b", n_rows=n_rows, rows_per_task=rows_per_task)
     on = ((F.col("user_id") == F.col("user_b")) & (F.col("salt") == F.col("salt_b"))
           & (F.col("item_a") < F.col("item_b")))
     return (a.join(b.hint("merge"), on, "inner")

@@ -88,3 +88,10 @@ def test_anchored_search_holds_no_group_per_user_and_film(spark):
     sums = {(a if b == 3 else b): x for (a, b), x in _pair_sums(rows).items() if 3 in (a, b)}
     got = {r.item_id: (round(r.score, 9), r.strength) for r in found.collect()}
     assert got == {i: (round(xy / (xx ** 0.5 * yy ** 0.5), 9), n) for i, (xy, xx, yy, n) in sums.items()}
+
+
+def test_co_rating_pairs_are_made_in_more_tasks_on_larger_tables(spark):
+    rows, df = _made_up(spark, [1, 2, 3, 4, 5], [0.5, 2.0, 4.0])
+    found = ratings.co_rating_pairs(df, pairs_per_key=7, rows_per_task=5)
+    assert found._jdf.queryExecution().executedPlan().toString().count(f", {-(-len(rows) // 5)}), REPARTITION_BY_NUM") == 2
+    assert found.count() == sum(n for *_, n in _pair_sums(rows).values())
