@@ -6,7 +6,9 @@ import itertools
 import random
 from collections import defaultdict
 
-from kestrel.operators import ratings, recommendation_eval
+import pyarrow as pa
+
+from kestrel.operators import film_pairs, ratings, recommendation_eval
 
 RATING_SCHEMA = "user_id long, item_id long, rating double, ts_seconds long"
 
@@ -95,3 +97,13 @@ def test_co_rating_pairs_are_made_in_more_tasks_on_larger_tables(spark):
     found = ratings.co_rating_pairs(df, pairs_per_key=7, rows_per_task=5)
     assert found._jdf.queryExecution().executedPlan().toString().count(f", {-(-len(rows) // 5)}), REPARTITION_BY_NUM") == 2
     assert found.count() == sum(n for *_, n in _pair_sums(rows).values())
+
+
+def test_film_lists_travel_in_one_block_for_every_task():
+    films = [70_000, 3, 5, 1, 9, 65_536, 2, 8]
+    columns = {"user_id": [1] * 8 + [2] * 8, "item_id": films * 2, "c": [1] * 16, "s": [2.0] * 16, "q": [4.0] * 16}
+    blocks = list(film_pairs.films_before(("",), 3)(iter(pa.table(columns).to_batches())))
+    assert 1 <= sum(block.num_rows for block in blocks) <= 3
+    pairs = pa.Table.from_batches(film_pairs.summed_pairs(("",))(iter(blocks))).to_pylist()
+    assert [(p["item_a"], p["item_b"]) for p in pairs] == list(itertools.combinations(sorted(films), 2))
+    assert {(p["sxy"], p["sxx"], p["syy"], p["strength"]) for p in pairs} == {(8.0, 8.0, 8.0, 2)}
