@@ -107,3 +107,12 @@ def test_film_lists_travel_in_one_block_for_every_task():
     pairs = pa.Table.from_batches(film_pairs.summed_pairs(("",))(iter(blocks))).to_pylist()
     assert [(p["item_a"], p["item_b"]) for p in pairs] == list(itertools.combinations(sorted(films), 2))
     assert {(p["sxy"], p["sxx"], p["syy"], p["strength"]) for p in pairs} == {(8.0, 8.0, 8.0, 2)}
+
+
+def test_films_of_users_are_summed_up_in_more_tasks_on_larger_tables(spark, monkeypatch):
+    rows, df = _made_up(spark, [1, 2, 3, 4, 5], [0.5, 2.0, 4.0])
+    seen, joined = [], ratings.joined_films
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(ratings, "joined_films", lambda sums, *args, **named: seen.append(sums) or joined(sums, *args, **named))
+    ratings.pair_sums(df)
+    assert f", {-(-len(rows) // 5)}), REPARTITION_BY_NUM" in seen[0]._jdf.queryExecution().executedPlan().toString()
